@@ -16,11 +16,6 @@ CASH, BONUS = 1, 8
 DEPOSIT, WITHDRAWAL, ADJUSTMENT = 1, 2, 3
 APPROVED = 2
 
-led_op = F.col("operation_type_id")
-led_bal = F.col("balance_type_id")
-led_amt = F.col("movement_amount")
-cash_type = F.col("transaction_type_id")
-cash_amt = F.col("transaction_amount")
 
 
 # ---------------------------------------------------------------- revenue by vertical
@@ -31,14 +26,14 @@ def ggr_by_vertical(ledger: DataFrame) -> DataFrame:
     aggregation levels: per player first (combined map-side, so a hot player costs one row per
     month), then per group, where the distinct player count is a plain count.
     """
-    rows = (drop_copies(ledger).where(led_op.isin(WAGER, PRIZE))
+    rows = (drop_copies(ledger).where(F.col("operation_type_id").isin(WAGER, PRIZE))
             .withColumn("mes", month_key("fecha_operacion")))
     g = ["partner_id", "service_legal_type", "mes"]
     per_player = rows.groupBy(*g, "partner_player_id").agg(
-        dsum(-led_amt, (led_op == WAGER) & (led_bal == CASH)).alias("stakes_cash"),
-        dsum(-led_amt, (led_op == WAGER) & (led_bal == BONUS)).alias("stakes_bonus"),
-        dsum(led_amt, led_op == PRIZE).alias("prizes"),
-        dsum(-led_amt).alias("ggr"))
+        dsum(-F.col("movement_amount"), (F.col("operation_type_id") == WAGER) & (F.col("balance_type_id") == CASH)).alias("stakes_cash"),
+        dsum(-F.col("movement_amount"), (F.col("operation_type_id") == WAGER) & (F.col("balance_type_id") == BONUS)).alias("stakes_bonus"),
+        dsum(F.col("movement_amount"), F.col("operation_type_id") == PRIZE).alias("prizes"),
+        dsum(-F.col("movement_amount")).alias("ggr"))
     return per_player.groupBy(*g).agg(
         *[dsum(F.col(c)).alias(c) for c in ("stakes_cash", "stakes_bonus", "prizes", "ggr")],
         F.count(F.lit(1)).alias("players"))
@@ -56,10 +51,10 @@ def cash_flow_pivot(cash: DataFrame) -> DataFrame:
     """
     rows = drop_copies(cash).where(F.col("transaction_status_id") == APPROVED)
     out = rows.groupBy("partner_player_id", month_key("fecha").alias("mes")).agg(
-        dsum(cash_amt, cash_type == DEPOSIT).alias("deposits"),
-        dsum(cash_amt, cash_type == WITHDRAWAL).alias("withdrawals"),
-        dsum(cash_amt, cash_type == ADJUSTMENT).alias("adjustments"),
-        csum(cash_type == DEPOSIT).alias("n_deposits"))
+        dsum(F.col("transaction_amount"), F.col("transaction_type_id") == DEPOSIT).alias("deposits"),
+        dsum(F.col("transaction_amount"), F.col("transaction_type_id") == WITHDRAWAL).alias("withdrawals"),
+        dsum(F.col("transaction_amount"), F.col("transaction_type_id") == ADJUSTMENT).alias("adjustments"),
+        csum(F.col("transaction_type_id") == DEPOSIT).alias("n_deposits"))
     return out.withColumn("net", (F.col("deposits") - F.col("withdrawals")).cast(MONEY_SUM)).select(
         "partner_player_id", "mes", "deposits", "withdrawals", "adjustments", "n_deposits", "net")
 
@@ -73,7 +68,7 @@ def wallet_balance(balances: DataFrame) -> DataFrame:
     """Current cash, bonus and total balance per player (missing or null as 0)."""
     amt = F.coalesce(F.col("balance_amount"), zero())
     out = balances.groupBy("partner_player_id").agg(
-        dsum(amt, led_bal == CASH).alias("cash"), dsum(amt, led_bal == BONUS).alias("bonus"))
+        dsum(amt, F.col("balance_type_id") == CASH).alias("cash"), dsum(amt, F.col("balance_type_id") == BONUS).alias("bonus"))
     return out.withColumn("total", (F.col("cash") + F.col("bonus")).cast(MONEY_SUM))
 
 
@@ -88,9 +83,9 @@ def top_players(ledger: DataFrame, k: int = 20) -> DataFrame:
     The ranking runs on per-player sums and is salted, so even a tenant-month holding most
     players is ranked in parallel; the top-k cut is the feature here, not a sample.
     """
-    sums = (ledger.where(led_op == WAGER)
+    sums = (ledger.where(F.col("operation_type_id") == WAGER)
             .groupBy("partner_id", month_key("fecha_operacion").alias("mes"), "partner_player_id")
-            .agg(dsum(-led_amt).alias("wagered")))
+            .agg(dsum(-F.col("movement_amount")).alias("wagered")))
     ranked = top_k_per_group(sums, ["partner_id", "mes"],
                              [F.col("wagered").desc(), F.col("partner_player_id").asc()], k,
                              tiebreak_col="partner_player_id")
@@ -108,9 +103,9 @@ def stake_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a mergeable sketch per group (rank error about 1/accuracy of n),
     so the group size never has to fit in one task.
     """
-    size = (-led_amt).cast("double")
+    size = (-F.col("movement_amount")).cast("double")
     q = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
-    out = (ledger.where((led_op == WAGER) & (led_amt < 0))
+    out = (ledger.where((F.col("operation_type_id") == WAGER) & (F.col("movement_amount") < 0))
            .groupBy("service_legal_type", month_key("fecha_operacion").alias("mes"))
            .agg(F.count(F.lit(1)).alias("n"), q.alias("_q")))
     return out.select("service_legal_type", "mes", "n", *[
@@ -128,7 +123,7 @@ def distinct_sketch(col, lg_k: int = 12):
 
 def active_players_daily(ledger: DataFrame) -> DataFrame:
     """Approximate distinct wagering players per tenant, vertical and day (HLL sketches)."""
-    return (ledger.where(led_op == WAGER)
+    return (ledger.where(F.col("operation_type_id") == WAGER)
             .groupBy("partner_id", "service_legal_type", F.to_date("fecha_operacion").alias("dia"))
             .agg(distinct_sketch(F.col("partner_player_id"), 14).alias("approx_players")))
 
@@ -147,12 +142,12 @@ def monthly_activity(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     led = drop_copies(ledger).select(
         "partner_player_id", month_key("fecha_operacion").alias("mes"), "partner_id",
         F.lit(True).alias("is_ledger"), "operation_type_id", "balance_type_id",
-        led_amt.alias("amount"), F.lit(None).cast("int").alias("cash_type"))
+        F.col("movement_amount").alias("amount"), F.lit(None).cast("int").alias("cash_type"))
     csh = (drop_copies(cash).where(F.col("transaction_status_id") == APPROVED).select(
         "partner_player_id", month_key("fecha").alias("mes"), "partner_id",
         F.lit(False).alias("is_ledger"), F.lit(None).cast("int").alias("operation_type_id"),
-        F.lit(None).cast("int").alias("balance_type_id"), cash_amt.alias("amount"),
-        cash_type.alias("cash_type")))
+        F.lit(None).cast("int").alias("balance_type_id"), F.col("transaction_amount").alias("amount"),
+        F.col("transaction_type_id").alias("cash_type")))
     a = F.col("amount")
     op, bal, ct = F.col("operation_type_id"), F.col("balance_type_id"), F.col("cash_type")
     out = led.unionByName(csh).groupBy("partner_player_id", "mes").agg(
@@ -196,10 +191,10 @@ def player_deposit_cohort(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- tenant KPIs
 def tenant_kpis(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     """Monthly management figures per tenant from ledger, approved cash and the FTD cohort."""
-    led = drop_copies(ledger).where(led_op.isin(WAGER, PRIZE))
+    led = drop_copies(ledger).where(F.col("operation_type_id").isin(WAGER, PRIZE))
     per_player = led.groupBy("partner_id", month_key("fecha_operacion").alias("mes"), "partner_player_id").agg(
-        F.max(F.when(led_op == WAGER, 1).otherwise(0)).alias("act"),
-        dsum(-led_amt, led_op == WAGER).alias("stakes"), dsum(led_amt, led_op == PRIZE).alias("prizes"))
+        F.max(F.when(F.col("operation_type_id") == WAGER, 1).otherwise(0)).alias("act"),
+        dsum(-F.col("movement_amount"), F.col("operation_type_id") == WAGER).alias("stakes"), dsum(F.col("movement_amount"), F.col("operation_type_id") == PRIZE).alias("prizes"))
     led_m = per_player.groupBy("partner_id", "mes").agg(
         F.sum("act").cast("bigint").alias("active_players"), dsum(F.col("stakes")).alias("stakes"),
         dsum(F.col("prizes")).alias("prizes"), F.lit(None).cast(MONEY_SUM).alias("deposits"),
@@ -208,8 +203,8 @@ def tenant_kpis(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     cash_m = csh.groupBy("partner_id", month_key("fecha").alias("mes")).agg(
         F.lit(None).cast("bigint").alias("active_players"), F.lit(None).cast(MONEY_SUM).alias("stakes"),
         F.lit(None).cast(MONEY_SUM).alias("prizes"),
-        dsum(cash_amt, cash_type == DEPOSIT).alias("deposits"),
-        dsum(cash_amt, cash_type == WITHDRAWAL).alias("withdrawals"),
+        dsum(F.col("transaction_amount"), F.col("transaction_type_id") == DEPOSIT).alias("deposits"),
+        dsum(F.col("transaction_amount"), F.col("transaction_type_id") == WITHDRAWAL).alias("withdrawals"),
         F.lit(None).cast("bigint").alias("ftds"))
     ftd_m = deposit_cohort(cash).groupBy("partner_id", F.col("Camada_deposito").alias("mes")).agg(
         F.lit(None).cast("bigint").alias("active_players"), F.lit(None).cast(MONEY_SUM).alias("stakes"),
