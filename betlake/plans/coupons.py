@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from betlake.functions.keys import month_key
 from betlake.functions.labels import channel_label, second_of, settlement_status
-from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, as_date, csum, dsum
+from betlake.plans.common import DEFAULT_AS_OF, as_date, csum, dsum
 from betlake.sources.lake import Lake
 
 OPEN, CASHED_OUT = 3, 6

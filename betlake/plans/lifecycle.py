@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from betlake.functions.keys import month_key
 from betlake.operators.spine import month_spine, run_lengths
 from betlake.plans.common import DEFAULT_AS_OF, prev_month_start
-from betlake.plans.wallet import APPROVED, DEPOSIT, WAGER, deposit_cohort
+from betlake.plans.wallet import cash_player_month, deposit_cohort, ledger_player_month
 from betlake.sources.lake import Lake
 
 
-def active_months(ledger: DataFrame, cash: DataFrame) -> DataFrame:
-    """(player, month) pairs with a wager or an approved deposit."""
-    bets = ledger.where(F.col("operation_type_id") == WAGER).select(
-        "partner_player_id", month_key("fecha_operacion").alias("periodo"))
-    deps = cash.where((F.col("transaction_type_id") == DEPOSIT) & (F.col("transaction_status_id") == APPROVED)).select(
-        "partner_player_id", month_key("fecha").alias("periodo"))
+def active_months(ledger_months: DataFrame, cash_months: DataFrame) -> DataFrame:
+    """(player, month) pairs with a wager or an approved deposit, from the shared month aggregates."""
+    bets = ledger_months.where(F.col("wagers") > 0).select("partner_player_id", F.col("mes").alias("periodo"))
+    deps = cash_months.where(F.col("n_dep") > 0).select("partner_player_id", F.col("mes").alias("periodo"))
     return bets.unionByName(deps).distinct().withColumn("activo", F.lit(True))
 
 
-def lifecycle(ledger: DataFrame, cash: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def lifecycle(ledger: DataFrame, cash: DataFrame, as_of=DEFAULT_AS_OF, cohort: DataFrame | None = None,
+              ledger_months: DataFrame | None = None, cash_months: DataFrame | None = None) -> DataFrame:
     """Status per spine month: FTD, Fidelización, Recupero, Churn (1-2 idle months), Abandono (3+).
 
     The spine runs from each player's first-deposit month to the month before ``as_of``. Windows
     are per player over that spine, at most one row per calendar month, so their size does not
     grow with activity volume.
     """
-    coh = deposit_cohort(cash).select("partner_player_id", "Camada_deposito")
+    coh = (cohort if cohort is not None else deposit_cohort(cash)).select("partner_player_id", "Camada_deposito")
+    lm = ledger_months if ledger_months is not None else ledger_player_month(ledger)
+    cm = cash_months if cash_months is not None else cash_player_month(cash)
     spine = month_spine(coh, "Camada_deposito", prev_month_start(as_of))
-    s = (spine.join(active_months(ledger, cash), ["partner_player_id", "periodo"], "left")
+    s = (spine.join(active_months(lm, cm), ["partner_player_id", "periodo"], "left")
          .withColumn("activo", F.coalesce("activo", F.lit(False))))
     s = run_lengths(s, ["partner_player_id"], "periodo", "activo")
     w = Window.partitionBy("partner_player_id").orderBy("periodo")

@@ -291,6 +291,23 @@ def dimension(lake: Lake, as_of=DEFAULT_AS_OF, run_ts: dt.datetime | None = None
     return kept, report
 
 
+def dimension_keys(lake: Lake, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """(partner_player_id, partner_id, Camada_deposito) of the published dimension's rows.
+
+    The dimension's enrichments are one row per key each, so its rows and duplicate-key exclusion
+    depend only on the base rows, the cohort and the VIP list; this skips the wager and activity
+    aggregates when only the keys are needed.
+    """
+    k = "partner_player_id"
+    b = (base_legacy(lake.punters, as_of).where(F.col("fecha_registro") < F.lit(as_date(as_of)).cast("timestamp_ntz"))
+         .select(k, "partner_id"))
+    coh = deposit_cohort(lake.cash_transactions).select(k, "Camada_deposito")
+    vip = vip_segment(lake.vip_list, lake.punters).select(k)
+    d = b.join(coh, k, "left").join(vip, k, "left")
+    kept, _ = exclude_duplicate_keys(d, [k])
+    return kept
+
+
 def publish_dimension(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
     """Overwrite the stored player dimension (and its duplicate-key report); return the stored rows."""
     kept, report = dimension(lake, as_of, run_ts)

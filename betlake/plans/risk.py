@@ -7,7 +7,6 @@ full outer joins, so the combination costs a single shuffle whatever the number
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,9 @@ from betlake.operators.spine import month_spine
 from betlake.operators.topk import top_k_per_group
 from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, dsum, prev_month_start, zero
 from betlake.plans.lifecycle import lifecycle, reactivation_case
-from betlake.plans.players import base_legacy, dimension, ordinary_punters
-from betlake.plans.wallet import (APPROVED, BONUS, CASH, CONVERSION, DEPOSIT, PRIZE, WAGER, WITHDRAWAL,
-                                  deposit_cohort, distinct_sketch)
+from betlake.plans.players import dimension_keys, ordinary_punters
+from betlake.plans.wallet import BONUS, CASH, cash_player_month, deposit_cohort, distinct_sketch, ledger_player_month
+from betlake.session import shared_dir
 from betlake.sources.lake import Lake
 
 CASHED_OUT, DENIED, ANNULLED = 6, 2, 7
@@ -34,18 +33,47 @@ METRICS = ["cant_CashOut", "cant_ApCuotaBaja", "cant_ips", "bono_conv", "GGR", "
 COUNT_METRICS = {"cant_CashOut", "cant_ApCuotaBaja", "cant_ips"}
 
 
-def _player_coupons(lake: Lake) -> DataFrame:
+def accounts(punters: DataFrame) -> DataFrame:
+    """(dw, id, partner, type, status) of every account: the one punters scan the cases share."""
+    return punters.select("dw", "id", "partner", "type", "status").distinct()
+
+
+def _player_coupons(lake: Lake, acc: DataFrame | None = None) -> DataFrame:
     """Coupons of ordinary players with their combination and tenant key."""
+    acc = acc if acc is not None else accounts(lake.punters)
     cp = lake.coupons.select("dw", F.col("id").alias("coupon"), "player", "created_date")
     co = lake.combinations.select("dw", "coupon", "resolution_date", "odds", "status")
-    pl = ordinary_punters(lake.punters).select("dw", F.col("id").alias("player"), "partner").distinct()
+    pl = ordinary_punters(acc).select("dw", F.col("id").alias("player"), "partner").distinct()
     return (cp.join(co, ["dw", "coupon"]).join(pl, ["dw", "player"])
             .withColumn("partner_player_id", tenant_key("partner", "player")))
 
 
-def cashout_case(lake: Lake) -> DataFrame:
+def coupon_cases(coupons: DataFrame, lo: str = "1.0000", hi: str = "1.0700") -> DataFrame:
+    """Cases 1 and 2 in one pass over the player coupons: each coupon contributes a cash-out row
+    (month of resolution, else creation) and/or a low-odds row (month of creation), and one
+    aggregate per (player, month) counts both."""
+    odds_in = F.col("odds").between(F.lit(Decimal(lo)), F.lit(Decimal(hi)))
+    tagged = F.array(
+        F.when(F.col("status") == CASHED_OUT, F.struct(
+            F.lit(1).alias("kind"), month_key(F.coalesce("resolution_date", "created_date")).alias("mes"))),
+        F.when(odds_in & (F.col("status") != DENIED), F.struct(
+            F.lit(2).alias("kind"), month_key("created_date").alias("mes"))))
+    rows = (coupons.select("partner_player_id", "dw", "coupon", F.explode(tagged).alias("t"))
+            .where(F.col("t").isNotNull()).select("partner_player_id", "dw", "coupon", "t.kind", "t.mes"))
+    per = rows.distinct()
+    out = per.groupBy("partner_player_id", "mes").agg(
+        F.count(F.when(F.col("kind") == 1, 1)).alias("cant_CashOut"),
+        F.count(F.when(F.col("kind") == 2, 1)).alias("cant_ApCuotaBaja"))
+    return out.select("partner_player_id", "mes",
+                      F.when(F.col("cant_CashOut") > 0, F.col("cant_CashOut")).alias("cant_CashOut"),
+                      F.when(F.col("cant_CashOut") > 0, F.lit(5)).alias("Res1"),
+                      F.when(F.col("cant_ApCuotaBaja") > 0, F.col("cant_ApCuotaBaja")).alias("cant_ApCuotaBaja"),
+                      F.when(F.col("cant_ApCuotaBaja") > 0, F.lit(5)).alias("Res2"))
+
+
+def cashout_case(lake: Lake, coupons: DataFrame | None = None) -> DataFrame:
     """Case 1: months with a cashed-out coupon score 5 (month of resolution, else of creation)."""
-    c = _player_coupons(lake).where(F.col("status") == CASHED_OUT)
+    c = (coupons if coupons is not None else _player_coupons(lake)).where(F.col("status") == CASHED_OUT)
     mes = month_key(F.coalesce("resolution_date", "created_date"))
     return (c.groupBy("partner_player_id", mes.alias("mes"))
             .agg(F.count_distinct("dw", "coupon").alias("cant_CashOut"))
@@ -56,10 +84,10 @@ def risk_case1_cashout(spark: SparkSession, base: str) -> DataFrame:
     return cashout_case(Lake(spark, base))
 
 
-def low_odds_case(lake: Lake, lo: str = "1.0000", hi: str = "1.0700") -> DataFrame:
+def low_odds_case(lake: Lake, coupons: DataFrame | None = None, lo: str = "1.0000", hi: str = "1.0700") -> DataFrame:
     """Case 2: months with a non-denied coupon at combined odds in [lo, hi] score 5."""
     odds_in = F.col("odds").between(F.lit(Decimal(lo)), F.lit(Decimal(hi)))
-    c = _player_coupons(lake).where(odds_in & (F.col("status") != DENIED))
+    c = (coupons if coupons is not None else _player_coupons(lake)).where(odds_in & (F.col("status") != DENIED))
     return (c.groupBy("partner_player_id", month_key("created_date").alias("mes"))
             .agg(F.count_distinct("dw", "coupon").alias("cant_ApCuotaBaja"))
             .withColumn("Res2", F.lit(5)))
@@ -69,21 +97,21 @@ def risk_case2_low_odds(spark: SparkSession, base: str) -> DataFrame:
     return low_odds_case(Lake(spark, base))
 
 
-def _addresses(lake: Lake) -> DataFrame:
+def _addresses(lake: Lake, acc: DataFrame | None = None) -> DataFrame:
     addr = F.lower(F.trim(F.col("ip_address")))
     li = (lake.login_ips.select("dw", "player", month_key("created_date").alias("mes"), addr.alias("addr"))
           .where(F.col("addr").isNotNull() & (F.col("addr") != "")))
-    accounts = lake.punters.select("dw", F.col("id").alias("player"), "partner").distinct()
-    return li, accounts
+    acc = acc if acc is not None else accounts(lake.punters)
+    return li, acc.select("dw", F.col("id").alias("player"), "partner").distinct()
 
 
 IPS_EDGES, IPS_SCORES, IPS_TOP = [9, 19, 29], [1, 2, 4], 5
 
 
-def distinct_ips_case(lake: Lake) -> DataFrame:
+def distinct_ips_case(lake: Lake, acc: DataFrame | None = None) -> DataFrame:
     """Case 3: distinct login addresses per month: <=9 -> 1, <=19 -> 2, <=29 -> 4, else 5."""
-    li, accounts = _addresses(lake)
-    per = li.distinct().join(accounts, ["dw", "player"])
+    li, accts = _addresses(lake, acc)
+    per = li.distinct().join(accts, ["dw", "player"])
     out = per.groupBy(tenant_key("partner", "player").alias("partner_player_id"), "mes").agg(
         F.count(F.lit(1)).alias("cant_ips"))
     return out.withColumn("Res3", band("cant_ips", IPS_EDGES, IPS_SCORES, IPS_TOP).cast("int"))
@@ -95,9 +123,9 @@ def risk_case3_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_ips(lake: Lake) -> DataFrame:
     """Case 3 counted with mergeable HLL sketches, for login logs too large for exact counts."""
-    li, accounts = _addresses(lake)
+    li, accts = _addresses(lake)
     per = li.groupBy("dw", "player", "mes").agg(distinct_sketch(F.col("addr"), 12).alias("approx_ips"))
-    out = per.join(accounts, ["dw", "player"]).select(
+    out = per.join(accts, ["dw", "player"]).select(
         tenant_key("partner", "player").alias("partner_player_id"), "mes", "approx_ips")
     return out.withColumn("Res3", band("approx_ips", IPS_EDGES, IPS_SCORES, IPS_TOP).cast("int"))
 
@@ -106,11 +134,10 @@ def approx_distinct_ips_monthly(spark: SparkSession, base: str) -> DataFrame:
     return approx_distinct_ips(Lake(spark, base))
 
 
-def bonus_conversion_case(lake: Lake) -> DataFrame:
+def bonus_conversion_case(lake: Lake, ledger_months: DataFrame | None = None) -> DataFrame:
     """Case 4: monthly bonus converted to cash (>= 0): <=10000 -> 2, <=43500 -> 4, else 5."""
-    led = lake.ledger.where(F.col("operation_type_id") == CONVERSION)
-    out = (led.groupBy("partner_player_id", month_key("fecha_operacion").alias("mes"))
-           .agg(dsum(F.col("movement_amount")).alias("bono_conv")).where(F.col("bono_conv") >= 0))
+    lm = ledger_months if ledger_months is not None else ledger_player_month(lake.ledger)
+    out = lm.where((F.col("n_conv") > 0) & (F.col("bono_conv") >= 0)).select("partner_player_id", "mes", "bono_conv")
     res = band("bono_conv", [Decimal("10000.00"), Decimal("43500.00")], [2, 4], 5)
     return out.withColumn("Res4", res.cast("int"))
 
@@ -119,13 +146,10 @@ def risk_case4_bonus_conversion(spark: SparkSession, base: str) -> DataFrame:
     return bonus_conversion_case(Lake(spark, base))
 
 
-def bonus_losses_case(lake: Lake) -> DataFrame:
+def bonus_losses_case(lake: Lake, ledger_months: DataFrame | None = None) -> DataFrame:
     """Case 5: the house lost (GGR < 0) and bonus stakes exceeded cash stakes -> 5, else 1."""
-    op, bal, amt = F.col("operation_type_id"), F.col("balance_type_id"), F.col("movement_amount")
-    led = lake.ledger.where(op.isin(WAGER, PRIZE))
-    out = led.groupBy("partner_player_id", month_key("fecha_operacion").alias("mes")).agg(
-        dsum(-amt).alias("GGR"), dsum(-amt, (op == WAGER) & (bal == CASH)).alias("Ap_Eftvo"),
-        dsum(-amt, (op == WAGER) & (bal == BONUS)).alias("Ap_Bono"))
+    lm = ledger_months if ledger_months is not None else ledger_player_month(lake.ledger)
+    out = lm.where(F.col("n_play") > 0).select("partner_player_id", "mes", "GGR", "Ap_Eftvo", "Ap_Bono")
     hit = (F.col("GGR") < 0) & (F.col("Ap_Bono") > F.col("Ap_Eftvo"))
     return out.withColumn("Res5", F.when(hit, 5).otherwise(1))
 
@@ -134,12 +158,10 @@ def risk_case5_bonus_losses(spark: SparkSession, base: str) -> DataFrame:
     return bonus_losses_case(Lake(spark, base))
 
 
-def funds_mismatch_case(lake: Lake) -> DataFrame:
+def funds_mismatch_case(lake: Lake, cash_months: DataFrame | None = None) -> DataFrame:
     """Case 6: deposits short of withdrawals plus current balance, scored by deposit size."""
-    ct, amt = F.col("transaction_type_id"), F.col("transaction_amount")
-    cash = lake.cash_transactions.where((F.col("transaction_status_id") == APPROVED) & ct.isin(DEPOSIT, WITHDRAWAL))
-    m = cash.groupBy("partner_player_id", month_key("fecha").alias("mes")).agg(
-        dsum(amt, ct == DEPOSIT).alias("Deposito"), dsum(amt, ct == WITHDRAWAL).alias("Retiro"))
+    cm = cash_months if cash_months is not None else cash_player_month(lake.cash_transactions)
+    m = cm.select("partner_player_id", "mes", "Deposito", "Retiro")
     bal = (lake.wallet_balances.where(F.col("balance_type_id").isin(CASH, BONUS))
            .groupBy("partner_player_id")
            .agg(dsum(F.coalesce(F.col("balance_amount"), zero())).alias("Saldo_Disponible")))
@@ -194,17 +216,30 @@ def weighted_result(res_cols: list) -> F.Column:
 
 
 def score(lake: Lake, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Monthly risk matrix per known player: eight case scores, weighted total and the metrics."""
-    life = lifecycle(lake.ledger, lake.cash_transactions, as_of)
-    cases = [cashout_case(lake), low_odds_case(lake), distinct_ips_case(lake), bonus_conversion_case(lake),
-             bonus_losses_case(lake), funds_mismatch_case(lake), reactivation_case(life)]
+    """Monthly risk matrix per known player: eight case scores, weighted total and the metrics.
+
+    Runs two small jobs while building the plan: the ledger and cash player-month aggregates are
+    checkpointed to the shared folder so every case reads them instead of rescanning the sources.
+    """
+    shared_dir(lake.spark)
+    acc = accounts(lake.punters)
+    # Cases 4, 5 and 6 and the lifecycle read the same player-month aggregates with different
+    # columns, which defeats exchange reuse; writing them once keeps the ledger to one scan.
+    lm = ledger_player_month(lake.ledger).checkpoint()
+    cm = cash_player_month(lake.cash_transactions).checkpoint()
+    coh = deposit_cohort(lake.cash_transactions)
+    life = lifecycle(lake.ledger, lake.cash_transactions, as_of, cohort=coh, ledger_months=lm, cash_months=cm)
+    cases = [coupon_cases(_player_coupons(lake, acc)), distinct_ips_case(lake, acc),
+             bonus_conversion_case(lake, lm), bonus_losses_case(lake, lm), funds_mismatch_case(lake, cm),
+             reactivation_case(life)]
     long = cases[0]
     for c in cases[1:]:
         long = long.unionByName(c, allowMissingColumns=True)
     value_cols = [f"Res{i}" for i in range(1, 8)] + METRICS
     m = long.groupBy("partner_player_id", "mes").agg(*[F.max(c).alias(c) for c in value_cols])
-    known = base_legacy(lake.punters, as_of).select("partner_player_id", "partner_id").distinct()
-    coh = deposit_cohort(lake.cash_transactions).select("partner_player_id", F.col("Camada_deposito").alias("FTD"))
+    known = ordinary_punters(acc).select(tenant_key("partner", "id").alias("partner_player_id"),
+                                         F.col("partner").alias("partner_id")).distinct()
+    coh = coh.select("partner_player_id", F.col("Camada_deposito").alias("FTD"))
     c8 = shared_password_case(lake).select("partner_player_id", "Res8")
     s = (m.join(known, "partner_player_id").join(c8, "partner_player_id", "left")
          .join(coh, "partner_player_id", "left"))
@@ -248,8 +283,7 @@ def monthly_summary(dim: DataFrame, scores: DataFrame, as_of=DEFAULT_AS_OF) -> D
 
 def risk_monthly_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     lake = Lake(spark, base)
-    dim, _ = dimension(lake, as_of)
-    return monthly_summary(dim, score(lake, as_of), as_of)
+    return monthly_summary(dimension_keys(lake, as_of), score(lake, as_of), as_of)
 
 
 def top_risk(scores: DataFrame, k: int = 100) -> DataFrame:

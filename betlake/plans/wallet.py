@@ -168,6 +168,32 @@ def player_monthly_activity(spark: SparkSession, base: str) -> DataFrame:
     return monthly_activity(lake.ledger, lake.cash_transactions)
 
 
+# ---------------------------------------------------------------- shared player-month aggregates
+def ledger_player_month(ledger: DataFrame) -> DataFrame:
+    """One aggregate of wager, prize and conversion rows per (player, month), rows as stored.
+
+    Risk cases 4 and 5 and the lifecycle's activity all read it, so the ledger (the largest
+    table) is scanned and shuffled once for all three.
+    """
+    op, bal, amt = F.col("operation_type_id"), F.col("balance_type_id"), F.col("movement_amount")
+    play = op.isin(WAGER, PRIZE)
+    return (ledger.where(op.isin(WAGER, PRIZE, CONVERSION))
+            .groupBy("partner_player_id", month_key("fecha_operacion").alias("mes")).agg(
+                csum(op == WAGER).alias("wagers"), csum(play).alias("n_play"), csum(op == CONVERSION).alias("n_conv"),
+                dsum(-amt, play).alias("GGR"), dsum(-amt, (op == WAGER) & (bal == CASH)).alias("Ap_Eftvo"),
+                dsum(-amt, (op == WAGER) & (bal == BONUS)).alias("Ap_Bono"),
+                dsum(amt, op == CONVERSION).alias("bono_conv")))
+
+
+def cash_player_month(cash: DataFrame) -> DataFrame:
+    """Approved deposits and withdrawals per (player, month of ``fecha``), rows as stored."""
+    t, amt = F.col("transaction_type_id"), F.col("transaction_amount")
+    return (cash.where((F.col("transaction_status_id") == APPROVED) & t.isin(DEPOSIT, WITHDRAWAL))
+            .groupBy("partner_player_id", month_key("fecha").alias("mes")).agg(
+                dsum(amt, t == DEPOSIT).alias("Deposito"), dsum(amt, t == WITHDRAWAL).alias("Retiro"),
+                csum(t == DEPOSIT).alias("n_dep")))
+
+
 # ---------------------------------------------------------------- deposit cohort
 def deposit_cohort(cash: DataFrame) -> DataFrame:
     """First-deposit cohort month per player, from the source-declared first deposit row.
