@@ -41,6 +41,13 @@ def base_legacy(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         two_digit_code("gender", "type", "status").alias("relacion_diccionario_g_t_s"))
 
 
+def base_with_contacts(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Base rows plus the contact columns a tenant migration may update."""
+    contacts = one_row_per_key(ordinary_punters(punters), ["dw", "id"]).select(
+        "dw", F.col("id").alias("player_id"), "email", "phone", "address", "zip_code")
+    return base_legacy(punters, as_of).join(contacts, ["dw", "player_id"], "left")
+
+
 def player_base_legacy(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return base_legacy(Lake(spark, base).punters, as_of)
 
