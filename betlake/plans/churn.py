@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,11 +84,15 @@ def churn_features(life: DataFrame, ledger_months: DataFrame, cash_months: DataF
 
 
 def churn_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
-    """Assembler, scaler and logistic regression; the fitted pipeline scores any feature frame."""
+    """Assembler and logistic regression; the fitted pipeline scores any feature frame.
+
+    The regression standardizes features inside its optimizer (and reports coefficients on the
+    original scale), so no separate scaling pass over the training rows is needed.
+    """
     return Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
+                           standardization=True),
     ])
 
 
