@@ -78,7 +78,9 @@ def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days
     computed = fact(lake, as_of).where(in_window).select(*FACT_COLUMNS)
     if not computed.groupBy(*FACT_KEY).count().where("count > 1").isEmpty():
         raise DuplicateSourceKeys("recomputed window holds duplicate merge keys; stored table left unchanged")
-    old = stored.select(*FACT_COLUMNS, F.col(STAMP).alias("_old"))
+    # A stored row identical to a recomputed one has the same dates, so it lies in the window too:
+    # only the window's stored rows are compared, never the whole table.
+    old = stored.where(F.coalesce(in_window, F.lit(False))).select(*FACT_COLUMNS, F.col(STAMP).alias("_old"))
     same = old.groupBy(*FACT_COLUMNS).agg(F.min("_old").alias("_old"))
     n, o = computed.alias("n"), same.alias("o")
     stamped = n.join(o, _key_match(n, o, FACT_COLUMNS), "left")
