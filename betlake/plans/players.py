@@ -25,9 +25,23 @@ def ordinary_punters(punters: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- base dimension
-def base_legacy(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Base player rows of the legacy replicas: one per (dw, id), with key, identity, age and band."""
-    p = one_row_per_key(ordinary_punters(punters), ["dw", "id"])
+# Account columns the base rows are built from; the rest (addresses, tokens, ...) is never read.
+BASE_COLUMNS = ["dw", "id", "partner", "status", "type", "gender", "created_date", "birth_date", "alias",
+                "first_name", "middle_name", "last_name", "exclusion_date"]
+CONTACT_COLUMNS = ["email", "phone", "address", "zip_code"]
+
+
+def _accounts(punters: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Ordinary accounts, one row per (dw, id), with the base columns (plus ``extra``) only.
+
+    Projecting before the per-key pick lets the scan prune every other column.
+    """
+    keep = set(BASE_COLUMNS) | set(extra or [])
+    cols = [c for c in punters.columns if c in keep]
+    return one_row_per_key(ordinary_punters(punters).select(*cols), ["dw", "id"])
+
+
+def _base_rows(p: DataFrame, as_of, extra: list[str] | None = None) -> DataFrame:
     edad = age_years("birth_date", as_of)
     return p.select(
         tenant_key("partner", "id").alias("partner_player_id"),
@@ -38,14 +52,17 @@ def base_legacy(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         edad.alias("edad"), age_band(edad).alias("rango_edad"),
         F.col("created_date").alias("fecha_registro"), month_key("created_date").alias("camada_registro"),
         F.col("exclusion_date").alias("fecha_exclusion"),
-        two_digit_code("gender", "type", "status").alias("relacion_diccionario_g_t_s"))
+        two_digit_code("gender", "type", "status").alias("relacion_diccionario_g_t_s"), *(extra or []))
+
+
+def base_legacy(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Base player rows of the legacy replicas: one per (dw, id), with key, identity, age and band."""
+    return _base_rows(_accounts(punters), as_of)
 
 
 def base_with_contacts(punters: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Base rows plus the contact columns a tenant migration may update."""
-    contacts = one_row_per_key(ordinary_punters(punters), ["dw", "id"]).select(
-        "dw", F.col("id").alias("player_id"), "email", "phone", "address", "zip_code")
-    return base_legacy(punters, as_of).join(contacts, ["dw", "player_id"], "left")
+    return _base_rows(_accounts(punters, CONTACT_COLUMNS), as_of, CONTACT_COLUMNS)
 
 
 def player_base_legacy(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
