@@ -111,6 +111,8 @@ def churn_model(features: DataFrame, score_month: str, reg_param: float = 0.01):
     labelled = features.where(F.col("label").isNotNull())
     train = labelled.where(F.col("periodo") < holdout_month)
     held = labelled.where(F.col("periodo") == holdout_month)
+    if train.isEmpty():
+        raise ValueError(f"no labelled months before the held-out month of {score_month} to train on")
     model = churn_pipeline(reg_param).fit(train)
     classes = held.agg(F.countDistinct("label").alias("k")).first()["k"]
     auc = None

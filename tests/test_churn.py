@@ -131,3 +131,9 @@ def test_scores_every_active_player_and_beats_chance_on_held_out_month(built):
     hi = got[got["partner_player_id"].isin(withdrew)]["churn_probability"].mean()
     lo = got[~got["partner_player_id"].isin(withdrew)]["churn_probability"].mean()
     assert hi > lo
+
+
+def test_too_little_history_is_an_error(built):
+    _, ledger, cash = built
+    with pytest.raises(ValueError, match="no labelled months"):
+        churn_scores(ledger, cash, dt.date(2024, 3, 1))
