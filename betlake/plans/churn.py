@@ -125,13 +125,15 @@ def churn_model(features: DataFrame, score_month: str, reg_param: float = 0.01):
 def churn_scores(ledger: DataFrame, cash: DataFrame, as_of=DEFAULT_AS_OF, reg_param: float = 0.01) -> DataFrame:
     """Churn probability for every player active in the month before ``as_of``.
 
-    The feature rows are checkpointed to the shared folder: the fit passes over them once per
-    iteration, and a lost executor then re-reads files instead of recomputing the lifecycle.
+    The lifecycle and the features read the player-month aggregates with different columns,
+    which defeats exchange reuse, so the aggregates are checkpointed once and the ledger is scanned
+    once. The feature rows are checkpointed too: the fit passes over them once per iteration, and a
+    lost executor then re-reads files instead of recomputing the lifecycle.
     """
     shared_dir(ledger.sparkSession)
     coh = deposit_cohort(cash)
-    lm = ledger_player_month(ledger)
-    cm = cash_player_month(cash)
+    lm = ledger_player_month(ledger).checkpoint()
+    cm = cash_player_month(cash).checkpoint()
     life = lifecycle(ledger, cash, as_of, cohort=coh, ledger_months=lm, cash_months=cm)
     feats = churn_features(life, lm, cm).checkpoint()
     last = prev_month_start(as_of)
