@@ -1,4 +1,4 @@
-"""Connected components of a bipartite node-attribute graph, by iterated min-label exchange."""
+"""Connected components of a bipartite node-attribute graph, by min-label exchange with label jumps."""
 
 from __future__ import annotations
 
@@ -6,20 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NoConvergence(RuntimeError):
-    pass
-
-
-def connected_components(links: DataFrame, node: str = "node", attr: str = "attr",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(links: DataFrame, node: str = "node", attr: str = "attr") -> DataFrame:
     """Label every node that shares an attribute with another node by the smallest node of its
     component (nodes are linked when they share an attribute, directly or transitively).
 
-    Each round sends the smallest label of every attribute's nodes to all of them, a pair of
-    aggregates and joins keyed by attribute and by node; a hot attribute is combined map-side.
-    Lineage is cut by ``checkpoint()`` every round. Rounds stop when no label changes, which takes
-    at most the component diameter; ``max_rounds`` only guards against a broken input and raises
-    instead of returning an unconverged answer.
+    Each round sends the smallest label of every attribute's nodes to all of them, then lets every
+    label jump to its own label's label, so the rounds grow with the logarithm of the longest chain.
+    A hot attribute is combined map-side; ``checkpoint()`` cuts the lineage every round. Rounds stop
+    when no label changes.
 
     Returns (node, label) for nodes in components of two or more nodes.
     """
@@ -27,16 +21,13 @@ def connected_components(links: DataFrame, node: str = "node", attr: str = "attr
         F.col("n").isNotNull() & F.col("a").isNotNull()).distinct()
     shared = l.groupBy("a").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("a")
     edges = l.join(shared, "a").checkpoint()
-    labels = edges.select("n").distinct().withColumn("lab", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    labels = edges.groupBy("n").agg(F.min("n").alias("lab"))
+    while True:
         by_attr = edges.join(labels, "n").groupBy("a").agg(F.min("lab").alias("alab"))
-        best = edges.join(by_attr, "a").groupBy("n").agg(F.min("alab").alias("cand"))
-        new = (labels.join(best, "n", "left")
-               .select("n", F.least("lab", F.coalesce("cand", "lab")).alias("lab"),
-                       (F.coalesce("cand", "lab") < F.col("lab")).alias("chg"))
-               .checkpoint())
-        changed = new.where("chg").limit(1).count()
+        best = edges.join(by_attr, "a").groupBy("n").agg(F.min("alab").alias("best"))
+        jump = best.select(F.col("n").alias("best"), F.col("best").alias("far"))
+        new = (best.join(jump, "best").join(labels, "n")
+               .select("n", F.col("far").alias("lab"), (F.col("far") < F.col("lab")).alias("chg")).checkpoint())
         labels = new.drop("chg")
-        if changed == 0:
+        if new.where("chg").isEmpty():
             return labels.select(F.col("n").alias(node), F.col("lab").alias("label"))
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")
