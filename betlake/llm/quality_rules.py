@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betlake.llm.text import table, words
+from betlake.llm.text import once, table, words
 
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # words in repeated windows, per 100 words
@@ -29,17 +29,12 @@ def _repeated(hashes: Column) -> Column:
     def covered(found: Column) -> Column:
         sorted_ = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         same = lambda p, x, i: (F.get(p, i - 1)["h"] == x["h"]) | (F.get(p, i + 1)["h"] == x["h"])
-        again = _with(sorted_, lambda p: F.filter(p, lambda x, i: F.coalesce(same(p, x, i), F.lit(False))))
-        return _with(F.array_sort(F.transform(again, lambda x: x["i"])), lambda at: F.aggregate(
+        again = once(sorted_, lambda p: F.filter(p, lambda x, i: F.coalesce(same(p, x, i), F.lit(False))))
+        return once(F.array_sort(F.transform(again, lambda x: x["i"])), lambda at: F.aggregate(
             F.transform(at, lambda x, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - x, F.lit(WINDOW)))),
             F.lit(0), lambda a, b: a + b))
 
-    return _with(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
-
-
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+    return once(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
 
 
 def measure(text: Column) -> Column:
@@ -47,7 +42,7 @@ def measure(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.xxhash64(x))
     count = lambda value, name: value.cast("long").alias(name)
-    return _with(F.transform(words(text), lambda w: F.xxhash64(w)), lambda h: _with(lines, lambda x: F.struct(
+    return once(F.transform(words(text), lambda w: F.xxhash64(w)), lambda h: once(lines, lambda x: F.struct(
         count(F.size(h), "n_words"), count(_repeated(h), "n_repeat_words"),
         count(F.length(F.translate(text, " \t\n\x0b\x0c\r", "")), "word_chars"),
         count(F.regexp_count(text, F.lit("[#*$%&|<>]")), "n_symbols"),
@@ -94,7 +89,7 @@ def passing(docs: DataFrame, text_col: str = "text", host_col: str = "source") -
     Null, empty and very short texts go. Repeated rows are judged alike. A document without a host is judged by
     its text alone. The texts are read twice and never shuffled.
     """
-    graded = docs.withColumn("__grade", _with(measure(docs[text_col]), grade))
+    graded = docs.withColumn("__grade", once(measure(docs[text_col]), grade))
     hosts = host_verdicts(graded, host_col, "__grade")
     return graded.join(hosts, graded[host_col] == hosts["__host"], "left").where(
         F.col("__grade") < F.coalesce("__grades", F.lit(1))).select(*[graded[c] for c in docs.columns])
