@@ -24,8 +24,6 @@ from betlake.plans.players import ordinary_punters
 from betlake.sources.lake import Lake
 
 CONTRACTED = "Afiliador"
-# Largest affiliate table (rows after reduction to one per key) that is shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
 
 AFFILIATE_COLUMNS = ["partner_id", "affiliate_id", "source_id", "nombre_affiliate", "nombre_source",
                      "tipo_afiliador", "tipo_tabla", "fecha_contrato", "activo"]
@@ -65,12 +63,12 @@ def active_affiliates(affiliates: DataFrame) -> DataFrame:
             .select("partner_affiliate_source_id", "_a.*"))
 
 
-def enrich(punters: DataFrame, affiliates: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def enrich(punters: DataFrame, affiliates: DataFrame) -> DataFrame:
     """One row per player account with its affiliate key, names and new-versus-loyal flag.
 
     Accounts without a key skip the join altogether (null keys would all land in one shuffle
-    partition). The reduced affiliate table is broadcast only after counting it under the
-    limit; beyond it the join shuffles, and adaptive execution splits a hot affiliate key.
+    partition). Adaptive execution broadcasts the reduced affiliate table if it is small, and else
+    splits a hot affiliate key.
     """
     own = ordinary_punters(punters).select("dw", "id", "partner", "created_date", "affiliate", "source")
     p = one_row_per_key(own, ["dw", "id"]).select(
@@ -82,8 +80,6 @@ def enrich(punters: DataFrame, affiliates: DataFrame, broadcast_max_rows: int =
     a = active_affiliates(affiliates).select(
         "partner_affiliate_source_id", "nombre_affiliate", "nombre_source", "tipo_afiliador", "tipo_tabla",
         "fecha_contrato", F.lit(True).alias("_linked"))
-    if a.count() <= broadcast_max_rows:
-        a = F.broadcast(a)
     keyed = p.where(F.col("partner_affiliate_source_id").isNotNull()).join(a, "partner_affiliate_source_id", "left")
     unkeyed = p.where(F.col("partner_affiliate_source_id").isNull())
     m = keyed.unionByName(unkeyed, allowMissingColumns=True)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, as_date, default_run_ts, dsum
-from betlake.plans.players import publish_dimension
+from betlake.plans.players import dimension_keys, publish_dimension
+from betlake.plans.quality import replica_health
 from betlake.plans.risk import monthly_summary, score
 from betlake.plans.wagers import FACT_COLUMNS, fact, full_dictionary, merge_dictionaries, observed_dictionary
 from betlake.session import shared_dir
@@ -45,13 +46,13 @@ def _midnight(d) -> F.Column:
 
 
 # ---------------------------------------------------------------- wager fact loads
-def full_refresh(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, run_ts=None) -> bool:
+def full_refresh(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, run_ts=None, tag: str = "") -> bool:
     """First load: when the target is missing or empty, write every fact row created before
     ``as_of`` with the load stamp. Returns False (and writes nothing) when the target has rows."""
     if not table.is_empty():
         return False
     rows = fact(lake, as_of).where(F.col("created_date") < _midnight(as_of))
-    table.commit(rows.withColumn(STAMP, _ts(run_ts or default_run_ts(as_of))))
+    table.commit(rows.withColumn(STAMP, _ts(run_ts or default_run_ts(as_of))), tag)
     return True
 
 
@@ -63,7 +64,8 @@ def _key_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days: int = 10, run_ts=None) -> int:
+def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days: int = 10, run_ts=None,
+                       tag: str = "") -> int:
     """Daily load: recompute the recent window and upsert it by (leg, event, balance, operation).
 
     New content = stored rows outside the window whose key the window does not hold, plus every
@@ -75,7 +77,7 @@ def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days
     stored = table.read()
     lo = F.date_sub(_day(as_of), int(days))
     in_window = (F.col("fecha") > lo) & (F.col("created_date") < _midnight(as_of))
-    computed = fact(lake, as_of).where(in_window).select(*FACT_COLUMNS)
+    computed = fact(lake, as_of).where(in_window).select(*FACT_COLUMNS).checkpoint()  # read three times below
     if not computed.groupBy(*FACT_KEY).count().where("count > 1").isEmpty():
         raise DuplicateSourceKeys("recomputed window holds duplicate merge keys; stored table left unchanged")
     # A stored row identical to a recomputed one has the same dates, so it lies in the window too:
@@ -89,7 +91,7 @@ def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days
     keys = computed.select(*FACT_KEY).distinct()
     kept = stored.where(~F.coalesce(in_window, F.lit(False)))
     kept = kept.alias("s").join(keys.alias("k"), _key_match(kept.alias("s"), keys.alias("k"), FACT_KEY), "left_anti")
-    table.commit(kept.select(*FACT_COLUMNS, STAMP).unionByName(stamped))
+    table.commit(kept.select(*FACT_COLUMNS, STAMP).unionByName(stamped), tag)
     return computed.exceptAll(old.drop("_old")).count()
 
 
@@ -123,14 +125,14 @@ def year_backfill(lake: Lake, table: StoredTable, year: int, as_of=DEFAULT_AS_OF
 
 
 # ---------------------------------------------------------------- dictionary load
-def dictionary_load(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF) -> None:
+def dictionary_load(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, tag: str = "") -> None:
     """Merge the full and observed dictionaries and upsert them by code (first load overwrites)."""
     merged = merge_dictionaries(full_dictionary(lake.coupons), observed_dictionary(fact(lake, as_of)))
     if table.is_empty():
-        table.commit(merged)
+        table.commit(merged, tag)
         return
     kept = table.read().join(merged.select("diccionario_aadd"), "diccionario_aadd", "left_anti")
-    table.commit(kept.unionByName(merged))
+    table.commit(kept.unionByName(merged), tag)
 
 
 # ---------------------------------------------------------------- ledger daily refresh
@@ -188,17 +190,27 @@ def nightly_run(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None, days:
         report.append({"target": target, "mode": mode, "rows": t.read().count()})
         log.commit(spark.createDataFrame(report, "target string, mode string, rows bigint"))
 
+    def stored_mode(t: StoredTable) -> str | None:
+        """How this run stored the table before it was stopped, if it did."""
+        run, _, mode = (t.tag() or "").partition(" ")
+        return mode if run == run_id else None
+
     t_fact = StoredTable(spark, f"{store}/wager_fact")
     if "wager_fact" not in done:
-        if full_refresh(lake, t_fact, as_of, run_ts):
-            record("wager_fact", "full_refresh", t_fact)
-        else:
-            incremental_upsert(lake, t_fact, as_of, days, run_ts)
-            record("wager_fact", "incremental_upsert", t_fact)
+        mode = stored_mode(t_fact)
+        if not mode:
+            mode = "full_refresh" if t_fact.is_empty() else "incremental_upsert"
+            if mode == "full_refresh":
+                full_refresh(lake, t_fact, as_of, run_ts, f"{run_id} {mode}")
+            else:
+                incremental_upsert(lake, t_fact, as_of, days, run_ts, f"{run_id} {mode}")
+        record("wager_fact", mode, t_fact)
     t_dic = StoredTable(spark, f"{store}/wager_code_dictionary")
     if "wager_code_dictionary" not in done:
-        mode = "full_refresh" if t_dic.is_empty() else "upsert"
-        dictionary_load(lake, t_dic, as_of)
+        mode = stored_mode(t_dic)
+        if not mode:
+            mode = "full_refresh" if t_dic.is_empty() else "upsert"
+            dictionary_load(lake, t_dic, as_of, f"{run_id} {mode}")
         record("wager_code_dictionary", mode, t_dic)
     t_dim = StoredTable(spark, f"{store}/player_dimension")
     if "player_dimension" not in done:
@@ -206,7 +218,7 @@ def nightly_run(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None, days:
         record("player_dimension", "overwrite", t_dim)
     t_risk = StoredTable(spark, f"{store}/risk_score")
     if "risk_score" not in done:
-        t_risk.commit(score(lake, as_of))
+        t_risk.replace(score(lake, as_of))
         record("risk_score", "overwrite", t_risk)
     t_sum = StoredTable(spark, f"{store}/risk_monthly_summary")
     if "risk_monthly_summary" not in done:
@@ -288,5 +300,29 @@ def player_dimension_publish(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
     return publish_dimension(Lake(spark, base), fresh_store(spark, "player_dimension_publish"), as_of, run_ts)
 
 
-def nightly_refresh_run(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
-    return nightly_run(Lake(spark, base), fresh_store(spark, "nightly_refresh_run"), as_of, run_ts)
+def nightly_refresh_run(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_ts=None, store: str | None = None) -> DataFrame:
+    """The report of a nightly run; a stopped one resumes if it is given its ``store`` again."""
+    return nightly_run(Lake(spark, base), store or fresh_store(spark, "nightly_refresh_run"), as_of, run_ts)
+
+
+def _published(spark: SparkSession, name: str, rows: DataFrame, store: str | None) -> DataFrame:
+    """Replace the stored table ``name`` by ``rows`` and return what is stored."""
+    t = StoredTable(spark, f"{store or fresh_store(spark, name)}/{name}")
+    t.replace(rows)
+    return t.read()
+
+
+def risk_score(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The risk matrix as stored; columns that earlier versions had stay."""
+    return _published(spark, "risk_score", score(Lake(spark, base), as_of), store)
+
+
+def risk_monthly_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
+    """The gap-free monthly summary as stored."""
+    lake = Lake(spark, base)
+    return _published(spark, "risk_monthly_summary", monthly_summary(dimension_keys(lake, as_of), score(lake, as_of), as_of), store)
+
+
+def legacy_replica_health(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The health report of the replicas as stored."""
+    return _published(spark, "legacy_replica_health", replica_health(Lake(spark, base)), store)

@@ -49,12 +49,12 @@ def local_time(utc_ts) -> Column:
     return F.date_trunc("second", F.convert_timezone(F.lit("UTC"), F.lit(BUSINESS_ZONE), c)).cast("timestamp_ntz")
 
 
-def player_local_id(user_id, bookmaker_id, alira_id) -> Column:
-    """Local part of the player key: the legacy id kept by migrated players (``alira_id``); else,
-    for the migrated bookmaker, its code and the id zero-padded to 8 digits; else the id."""
-    return (F.when(alira_id.isNotNull(), alira_id.cast("string"))
+def player_local_id(user_id, bookmaker_id, legacy_player_id) -> Column:
+    """Local part of the player key: the legacy id kept by migrated players (``legacy_player_id``); else,
+    for the migrated bookmaker, its code and the id zero-padded to at least 8 digits; else the id."""
+    return (F.when(legacy_player_id.isNotNull(), legacy_player_id.cast("string"))
             .when(bookmaker_id == MIGRATED_BOOKMAKER,
-                  F.concat(bookmaker_id.cast("string"), F.lpad(user_id.cast("string"), 8, "0")))
+                  F.concat(bookmaker_id.cast("string"), F.lpad(user_id.cast("string"), F.greatest(F.length(user_id.cast("string")), F.lit(8)), F.lit("0"))))
             .otherwise(user_id.cast("string")))
 
 
@@ -71,7 +71,7 @@ def _bet_lines(np: NewPlatform) -> DataFrame:
     t = np.tickets.select(F.col("id").alias("ticket_id"), "user_id", "bookmaker_id", "login_activity_id",
                           "ticket_type_id", "total_amount", "ticket_status_id").distinct()
     u = ordinary_users(np.users).select(F.col("id").alias("user_id"), F.col("bookmaker_id").alias("u_bookmaker"),
-                                        "alira_id").distinct()
+                                        "legacy_player_id").distinct()
     bk = np.bookmakers.select("bookmaker_id", "partner").distinct()
     sel = (np.bet_selections.select("bet_id", "selection_id").distinct()
            .join(np.selections.select(F.col("id").alias("selection_id"), "market_id"), "selection_id", "left")
@@ -101,7 +101,7 @@ def _common(j: DataFrame) -> list[Column]:
     res = F.col("result_status_id")
     return [
         local_time("created_at").alias("created_date"), local_time("settled_at").alias("resolution_date"),
-        F.concat(p, player_local_id(F.col("user_id"), F.col("u_bookmaker"), F.col("alira_id"))).alias("partner_player_id"),
+        F.concat(p, player_local_id(F.col("user_id"), F.col("u_bookmaker"), F.col("legacy_player_id"))).alias("partner_player_id"),
         F.concat(p, F.col("ticket_id").cast("string"), F.col("bet_id").cast("string")).alias("partner_coupon_row_id"),
         F.col("partner").cast("int").alias("partner_id"), F.col("ticket_id").cast("bigint").alias("coupon_id"),
         F.col("bet_id").cast("bigint").alias("row_id"), "bet_size",
@@ -178,7 +178,7 @@ def player_dimension(np: NewPlatform, countries: DataFrame, states: DataFrame, c
     sexo = F.when(F.col("gender_id") == 1, 2).when(F.col("gender_id") == 2, 1).otherwise(F.col("gender_id"))
     return j.select(
         F.concat(F.col("partner").cast("string"),
-                 player_local_id(F.col("id"), F.col("bookmaker_id"), F.col("alira_id"))).alias("partner_player_id"),
+                 player_local_id(F.col("id"), F.col("bookmaker_id"), F.col("legacy_player_id"))).alias("partner_player_id"),
         F.col("partner").cast("int").alias("partner_id"), F.col("id").cast("bigint").alias("player_id"),
         F.col("username").alias("player_alias"), full_name("first_name", "middle_name").alias("nombre"),
         F.col("last_name").alias("apellido"), F.col("birth_date").alias("fecha_nacimiento"), edad.alias("edad"),

@@ -19,7 +19,7 @@ from betlake.operators.topk import top_k_per_group
 from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, dsum, prev_month_start, zero
 from betlake.plans.lifecycle import lifecycle, reactivation_case
 from betlake.plans.players import dimension_keys, ordinary_punters
-from betlake.plans.wallet import BONUS, CASH, cash_player_month, deposit_cohort, distinct_sketch, ledger_player_month
+from betlake.plans.wallet import BONUS, CASH, cash_player_month, deposit_cohort, ledger_player_month
 from betlake.session import shared_dir
 from betlake.sources.lake import Lake
 
@@ -111,9 +111,9 @@ IPS_EDGES, IPS_SCORES, IPS_TOP = [9, 19, 29], [1, 2, 4], 5
 def distinct_ips_case(lake: Lake, acc: DataFrame | None = None) -> DataFrame:
     """Case 3: distinct login addresses per month: <=9 -> 1, <=19 -> 2, <=29 -> 4, else 5."""
     li, accts = _addresses(lake, acc)
-    per = li.distinct().join(accts, ["dw", "player"])
-    out = per.groupBy(tenant_key("partner", "player").alias("partner_player_id"), "mes").agg(
-        F.count(F.lit(1)).alias("cant_ips"))
+    per = li.distinct().join(accts, ["dw", "player"])  # an account may have rows in several replicas
+    out = (per.select(tenant_key("partner", "player").alias("partner_player_id"), "mes", "addr").distinct()
+           .groupBy("partner_player_id", "mes").agg(F.count(F.lit(1)).alias("cant_ips")))
     return out.withColumn("Res3", band("cant_ips", IPS_EDGES, IPS_SCORES, IPS_TOP).cast("int"))
 
 
@@ -124,9 +124,10 @@ def risk_case3_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_ips(lake: Lake) -> DataFrame:
     """Case 3 counted with mergeable HLL sketches, for login logs too large for exact counts."""
     li, accts = _addresses(lake)
-    per = li.groupBy("dw", "player", "mes").agg(distinct_sketch(F.col("addr"), 12).alias("approx_ips"))
-    out = per.join(accts, ["dw", "player"]).select(
-        tenant_key("partner", "player").alias("partner_player_id"), "mes", "approx_ips")
+    per = li.groupBy("dw", "player", "mes").agg(F.hll_sketch_agg("addr", 12).alias("sketch"))
+    out = per.join(accts, ["dw", "player"]).groupBy(
+        tenant_key("partner", "player").alias("partner_player_id"), "mes").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("approx_ips"))
     return out.withColumn("Res3", band("approx_ips", IPS_EDGES, IPS_SCORES, IPS_TOP).cast("int"))
 
 

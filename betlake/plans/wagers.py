@@ -79,8 +79,7 @@ def fact(lake: Lake, as_of=DEFAULT_AS_OF, keep_dw: bool = False) -> DataFrame:
         F.col("live_betting").alias("live_betting_id"), channel_label("channel").alias("coupon_channel"),
         F.col("room").alias("room_id"), F.col("provider").alias("provider_id"),
         two_digit_code("bet_type", "balance_type", "status", "op_type", "live_betting").alias("diccionario_aadd"))
-    out = out.distinct()
-    return out if keep_dw else out.drop("dw")
+    return (out if keep_dw else out.drop("dw")).distinct()
 
 
 def wager_fact_build(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

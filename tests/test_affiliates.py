@@ -77,10 +77,9 @@ def frames(spark):
     return (spark.createDataFrame(PUNTERS, SCHEMAS["punters"]), spark.createDataFrame(AFFILIATES, AFF_SCHEMA))
 
 
-@pytest.mark.parametrize("broadcast_max_rows", [1_000, 0])
-def test_enrichment_matches_hand_result(frames, broadcast_max_rows):
+def test_enrichment_matches_hand_result(frames):
     punters, affiliates = frames
-    got = enrich(punters, affiliates, broadcast_max_rows).toPandas()
+    got = enrich(punters, affiliates).toPandas()
     want = _expected()
     cols = list(want.columns)
     a = got[cols].sort_values("player_id").reset_index(drop=True).astype(object).where(lambda d: d.notna(), None)

@@ -182,3 +182,11 @@ def test_nightly_run_resumes_after_a_stop(spark, lake, monkeypatch):
         ra = StoredTable(spark, os.path.join(a, target)).read()
         rb = StoredTable(spark, os.path.join(b, target)).read()
         assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
+
+
+def test_replacing_a_stored_table_keeps_old_columns_and_adds_new_ones(spark, tmp_path):
+    from betlake.sources.store import StoredTable
+    t = StoredTable(spark, str(tmp_path / "t"))
+    t.replace(spark.createDataFrame([(1, "a")], "k int, old string"))
+    t.replace(spark.createDataFrame([(2, 5)], "k int, new int"))
+    assert [r.asDict() for r in t.read().collect()] == [{"k": 2, "new": 5, "old": None}]

@@ -26,7 +26,7 @@ def platform(spark):
         # a back-office account: never a player
         (4, 101, None, "0", "1", "0", None, "ops4", "Ops", None, "Cuatro", None, None, None, None, 1,
          None, UTC(2024, 1, 1), None),
-    ], "id long, bookmaker_id long, alira_id string, local_register string, is_backoffice string, "
+    ], "id long, bookmaker_id long, legacy_player_id string, local_register string, is_backoffice string, "
        "is_services string, city_id long, username string, first_name string, middle_name string, "
        "last_name string, email string, mobile_phone string, address1 string, postcode string, gender_id int, "
        "birth_date date, created_at timestamp_ntz, referrer_reseller_id long")
@@ -154,3 +154,11 @@ def test_with_legacy_appends_by_name(spark, platform):
     both = npf.with_legacy(new.select(*reversed(new.columns)), new)
     assert both.count() == 2 * new.count()
     assert both.where(F.col("row_id").isNull()).count() == 0
+
+
+def test_long_user_ids_keep_distinct_keys(spark):
+    from pyspark.sql import functions as F
+    from betlake.plans.new_platform import MIGRATED_BOOKMAKER, player_local_id
+    rows = spark.createDataFrame([(i, MIGRATED_BOOKMAKER, None) for i in (7, 1234567891, 1234567892)], "u long, b int, l string")
+    got = [r[0] for r in rows.select(player_local_id(F.col("u"), F.col("b"), F.col("l"))).collect()]
+    assert got == [f"{MIGRATED_BOOKMAKER}{x}" for x in ("00000007", "1234567891", "1234567892")]

@@ -105,3 +105,9 @@ def test_one_row_per_key_is_deterministic_and_duplicate_keys_excluded(spark):
     kept, report = exclude_duplicate_keys(df.distinct(), ["k"])
     assert sorted(r.k for r in kept.collect()) == [2, 3]
     assert sorted(tuple(r) for r in report.collect()) == [(1, 2)]
+
+
+def test_components_follow_a_long_chain(spark):
+    links = [(i, i // 2) for i in range(1101)] + [(i, -1 - (i + 1) // 2) for i in range(1101)]
+    got = connected_components(spark.createDataFrame(links, "node int, attr int")).collect()
+    assert {r.label for r in got} == {0} and len(got) == 1101
