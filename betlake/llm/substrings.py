@@ -27,7 +27,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     """(a, b, pos, hash, known): anchors of rows (a, b, word hashes).
 
     Anchors that repeat within the rows at hand are known to be repeated. The first of them tells the other
-    rows; the rest get a hash of their own, so a passage that a third of the corpus holds makes no hot key.
+    rows; the rest get a hash of their stretch of the text, so a passage that a third of the corpus holds makes no
+    hot key, and neighbours lie together and compress well.
     """
     cover = np.zeros(PERIOD, bool)
     cover[list(COVER)] = True
@@ -44,7 +45,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             known = count[group] > 1
             spread = known.copy()
             spread[first_at] = False
-            own = mix(a[first:last][row].view(np.uint64) ^ mix(b[first:last][row].view(np.uint64) + pos.astype(np.uint64)))
+            own = mix(b[first:last][row].view(np.uint64) ^ mix((pos >> 8).astype(np.uint64)))
             hashes = np.where(spread, own, hashes)
             yield pa.record_batch([pa.array(a[first:last][row]), pa.array(b[first:last][row]),
                                    pa.array(pos.astype(np.int32)), pa.array(hashes.view(np.int64)), pa.array(known)],
@@ -77,7 +78,8 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             at = _candidates(batch.column(3), first, last, offsets, window)
             hashes = hasher.hashes(flat, window)[at] if len(at) else np.empty(0, np.uint64)
             hashes, first_at, count = np.unique(hashes, return_index=True, return_counts=True)
-            at = at[first_at]
+            order = np.argsort(first_at)  # a text's windows lie together again, and so compress better
+            at, hashes, count = at[first_at[order]], hashes[order], count[order]
             row = np.searchsorted(offsets, at, "right") - 1
             yield pa.record_batch([pa.array(a[first:last][row]), pa.array(b[first:last][row]),
                                    pa.array((at - offsets[row]).astype(np.int32)), pa.array(hashes.view(np.int64)),
@@ -118,7 +120,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = "a long, b long, pos int, hash long, known boolean"
     text = F.col(text_col)
     hashes = F.transform(words(text), lambda w: F.xxhash64(w))
-    keyed = docs.withColumns({"__a": F.xxhash64(text, F.lit(1)), "__b": F.xxhash64(id_col, text)})
+    # a row's key: most of the shuffled bytes are such keys, and a length takes fewer than a second hash
+    keyed = docs.withColumns({"__a": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"), "__b": F.xxhash64(id_col, text)})
 
     anchors = keyed.select("__a", "__b", hashes).mapInArrow(lambda x: _anchors(x, short), rows)
     same = Window.partitionBy("hash")
