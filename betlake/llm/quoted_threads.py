@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other.
 
 A message's lines are parted by their quote level (leading ``>`` signs). What it says itself and what it quotes
-are normalised and hashed; a reply's parent is the message that says what the reply quotes first, and, where
-several say it, the one that in turn quotes what the reply quotes second. Following the parents gives each
+are normalised and hashed; a reply's parent is the latest earlier message that says what the reply quotes first,
+before others one that in turn quotes what the reply quotes second. Following the parents gives each
 message its conversation and its place in it. Only hashes and ids are shuffled until the last join.
 """
 
@@ -28,15 +28,39 @@ def _passage(levels: Column, level: int) -> Column:
     return F.array_join(F.transform(F.filter(levels, lambda x: x["level"] == level), lambda x: x["line"]), "\n")
 
 
-def _digest(passage: Column) -> Column:
-    """Hash of a passage whatever its case and white space; null if it is blank."""
-    plain = F.trim(F.regexp_replace(F.lower(passage), r"\s+", " "))
-    return F.when(plain != "", F.md5(plain))
+def _plain(passage: Column) -> Column:
+    """A passage without differences of case and white space."""
+    return F.trim(F.regexp_replace(F.lower(passage), r"\s+", " "))
 
 
-def _first_of(messages: DataFrame, *keys: str) -> DataFrame:
-    """The smallest message id for each combination of keys."""
-    return messages.where(" and ".join(f"{k} is not null" for k in keys)).groupBy(*keys).agg(F.min("id").alias("first"))
+def _keys(passage: Column, context: Column, asked: bool) -> Column:
+    """(key, weight) of a passage, alone and together with what is quoted below it; the weight is 0 unless ``asked``."""
+    units = F.array_distinct(F.filter(F.transform(F.array(passage), _plain), lambda u: u != ""))
+    weight = lambda u, times: (F.length(u) * times if asked else F.lit(0)).alias("weight")
+    alone = lambda u: F.struct(F.xxhash64(u).alias("key"), weight(u, 1))
+    within = lambda c: lambda u: F.struct(F.xxhash64(u, c).alias("key"), weight(u, 2))
+    return once(F.struct(units.alias("units"), _plain(context).alias("context")), lambda x: F.concat(
+        F.transform(x["units"], alone),
+        F.transform(F.filter(x["units"], lambda u: x["context"] != ""), within(x["context"]))))
+
+
+def _originals(parts: DataFrame) -> DataFrame:
+    """(id, parent) of every message that quotes an earlier one.
+
+    The last message before a reply with the same key is looked for within the reply's range of ids; if there is
+    none, it is the last of the ranges before. So a text that many messages say is dealt over as many tasks as ids are.
+    """
+    said = F.when(F.col("weight") == 0, F.col("id"))
+    events = parts.select("id", "range", F.inline("keys"))
+    earlier = (Window.unboundedPreceding, -1)
+    near = Window.partitionBy("key", "range").orderBy("id", F.desc("weight")).rowsBetween(*earlier)
+    far = Window.partitionBy("key").orderBy("range").rowsBetween(*earlier)
+    lasts = events.groupBy("key", "range").agg(F.max(said).alias("last"))
+    carried = lasts.select("key", "range", F.max("last").over(far).alias("far")).where("far is not null")
+    found = (events.withColumn("near", F.max(said).over(near)).where("weight > 0").join(carried, ["key", "range"], "left")
+             .select("id", "weight", F.coalesce("near", "far").alias("original")).where("original is not null"))
+    shared = found.groupBy("id", "original").agg(F.sum("weight").alias("shared"))
+    return shared.groupBy("id").agg(F.max_by("original", F.struct("shared", "original")).alias("parent"))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -44,27 +68,19 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     Ids are long integers that grow with time: a message can only quote one with a smaller id. ``conversation`` is
     the id of the first message, ``place`` counts its messages from 1 in reply order (by depth, then id), ``parent``
-    is null for a message that quotes none of the others. Where several messages say and quote the same, the first
-    is the original, so replies to a common text meet in one conversation. Rows without an id are left out; of
+    is null for a message that quotes none of the others. Where several messages say and quote the same, the latest
+    before the reply is the original, so conversations that open with a common text stay apart. Rows without an id are left out; of
     several rows with one id, the one with the smallest text stays; a null text is an empty one. Columns of the new
     names are replaced.
     """
-    parsed = once(quote_levels(F.col("text")), lambda x: F.struct(
-        F.trim(_passage(x, 0)).alias("own"), _digest(_passage(x, 0)).alias("says"),
-        _digest(_passage(x, 1)).alias("quotes"), _digest(_passage(x, 2)).alias("before")))
+    passages = lambda levels: F.struct(*[_passage(levels, i).alias(f"l{i}") for i in range(3)])
+    parsed = once(once(quote_levels(F.col("text")), passages), lambda x: F.struct(
+        F.trim(x["l0"]).alias("own"), F.concat(_keys(x["l0"], x["l1"], False), _keys(x["l1"], x["l2"], True)).alias("keys")))
     chosen = messages.where(messages[id_col].isNotNull()).groupBy(messages[id_col].alias("id")).agg(
         F.min(F.coalesce(messages[text_col], F.lit(""))).alias("text"))
-    parts = chosen.select("id", parsed.alias("p")).select("id", "p.*").checkpoint()
-
-    # (what is said, what it quotes) tells the original best; else what is said alone
-    known = parts.select("id", "says", "quotes")
-    exact = _first_of(known, "says", "quotes").select(F.col("says").alias("quotes"), F.col("quotes").alias("before"), F.col("first").alias("exact"))
-    plain = _first_of(known, "says").select(F.col("says").alias("quotes"), F.col("first").alias("plain"))
-    replies = parts.where("quotes is not null").select("id", "quotes", "before")
-    earlier = lambda name: F.when(F.col(name) < F.col("id"), F.col(name))
-    parents = (replies.join(exact, ["quotes", "before"], "left").join(plain, "quotes", "left")
-               .select("id", F.coalesce(earlier("exact"), earlier("plain")).alias("parent")).where("parent is not null"))
-    linked = parts.select("id").join(parents, "id", "left").checkpoint()
+    parts = (chosen.repartitionByRange("id").select("id", F.spark_partition_id().alias("range"), parsed.alias("p"))
+             .select("id", "range", "p.*").checkpoint())
+    linked = parts.select("id").join(_originals(parts), "id", "left").checkpoint()
 
     # every round doubles how far each message has looked up
     up = linked.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("depth"))

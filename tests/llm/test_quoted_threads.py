@@ -11,7 +11,7 @@ MESSAGES = [  # made-up mail
 WANT = {  # conversation, place, parent, depth, text
     1: (1, 1, None, 0, "Shall we meet?\nOn Monday"), 2: (1, 2, 1, 1, "Yes!"), 3: (1, 3, 1, 1, "No"), 4: (1, 4, 2, 2, "Good."),
     5: (5, 1, None, 0, "Other thing"), 6: (5, 2, 5, 1, "Yes!"), 7: (5, 3, 6, 2, "Fine"), 8: (8, 1, None, 0, "Hm"), 9: (9, 1, None, 0, ""),
-    10: (10, 1, None, 0, ""), 11: (11, 1, None, 0, "self"), 12: (11, 2, 11, 1, "later"), 13: (1, 5, 2, 2, "Short answer")}
+    10: (10, 1, None, 0, ""), 11: (11, 1, None, 0, "self"), 12: (11, 2, 11, 1, "later"), 13: (5, 4, 6, 2, "Short answer")}
 
 
 def test_conversations(spark, monkeypatch):
@@ -27,3 +27,23 @@ def test_long_chain(spark):
     rows = [(i, f"message {i}" + (f"\n> message {i - 1}" if i else "")) for i in range(300)]
     got = quoted_threads.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
     assert {(r.conversation, r.place - 1, r.depth, r.text) for r in got} == {(0, i, i, f"message {i}") for i in range(300)}
+
+
+def _parents(spark, messages):
+    rows = spark.createDataFrame(list(messages.items()), "message_id long, text string")
+    return {r.message_id: r.parent for r in quoted_threads.conversations(rows.repartition(3)).collect()}
+
+
+def test_a_common_opening_joins_no_conversations(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # off: the few messages lie in several ranges
+    was = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    mail = {}  # made-up mail: every conversation opens with the same words
+    for i in range(0, 900, 3):
+        mail |= {i: "Hello", i + 1: f"Answer {i}\n> Hello", i + 2: f"Thanks\n> Answer {i}\n>> Hello"}
+    mail |= {i: f"filler {i}" for i in range(900, 1500)} | {1500: "Late\n> Answer 897\n>> Hello"}
+    try:
+        got = _parents(spark, mail)
+    finally:
+        spark.conf.set(coalesce, was)
+    assert got == {i: i - 1 if i < 900 and i % 3 else None for i in range(1500)} | {1500: 898}
