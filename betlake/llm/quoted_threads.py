@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 A message's lines are parted by their quote level (leading ``>`` signs). What it says itself and what it quotes
-are normalised and hashed; a reply's parent is the latest earlier message that says what the reply quotes first,
-before others one that in turn quotes what the reply quotes second. Following the parents gives each
-message its conversation and its place in it. Only hashes and ids are shuffled until the last join.
+are normalised and hashed by line, by paragraph and as a whole, as replies often quote a part only. Each of them
+is looked for in the latest earlier message that says it, before others one that in turn quotes what the reply
+quotes second; a reply's parent is the message that shares most text with its quotes. Following the parents gives
+each message its conversation and its place in it. Only hashes and ids are shuffled until the last join.
 """
 
 from __future__ import annotations
@@ -34,8 +35,12 @@ def _plain(passage: Column) -> Column:
 
 
 def _keys(passage: Column, context: Column, asked: bool) -> Column:
-    """(key, weight) of a passage, alone and together with what is quoted below it; the weight is 0 unless ``asked``."""
-    units = F.array_distinct(F.filter(F.transform(F.array(passage), _plain), lambda u: u != ""))
+    """(key, weight) of a passage, its paragraphs and lines, each alone and together with what is quoted below the passage.
+
+    The weight is the length, twice that if together, and 0 unless ``asked``.
+    """
+    pieces = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    units = F.array_distinct(F.filter(F.transform(pieces, _plain), lambda u: u != ""))
     weight = lambda u, times: (F.length(u) * times if asked else F.lit(0)).alias("weight")
     alone = lambda u: F.struct(F.xxhash64(u).alias("key"), weight(u, 1))
     within = lambda c: lambda u: F.struct(F.xxhash64(u, c).alias("key"), weight(u, 2))
@@ -68,8 +73,9 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     Ids are long integers that grow with time: a message can only quote one with a smaller id. ``conversation`` is
     the id of the first message, ``place`` counts its messages from 1 in reply order (by depth, then id), ``parent``
-    is null for a message that quotes none of the others. Where several messages say and quote the same, the latest
-    before the reply is the original, so conversations that open with a common text stay apart. Rows without an id are left out; of
+    is null for a message that quotes no line of an earlier one. Where several messages say and quote the same, the
+    latest before the reply is the original, so conversations that open with a common text stay apart. A reply to
+    several messages belongs to the one it quotes most of. Rows without an id are left out; of
     several rows with one id, the one with the smallest text stays; a null text is an empty one. Columns of the new
     names are replaced.
     """

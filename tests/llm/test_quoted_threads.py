@@ -47,3 +47,12 @@ def test_a_common_opening_joins_no_conversations(spark):
     finally:
         spark.conf.set(coalesce, was)
     assert got == {i: i - 1 if i < 900 and i % 3 else None for i in range(1500)} | {1500: 898}
+
+
+def test_parts_of_messages_are_found(spark):
+    mail = {  # made-up mail
+        1: "Hello all,\n\nthe meeting is on Monday\nin the large room.\n\nBring the plans.\n-- \nAnn", 2: "Hello all,\n\nlunch is at noon.\n-- \nBob",
+        3: "Which plans?\n> Bring the plans.", 4: "Fine\n> Hello all,\n>\n> the meeting is on Monday\n> in the large room.\n>\n> Bring the plans.",
+        5: "Wrapped\n> the meeting is\n> on Monday in the\n> large room.",
+        6: "Both\n> lunch is at noon.\nYes.\n> the meeting is on Monday\n> in the large room.\nYes."}
+    assert _parents(spark, mail) == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1}
