@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from betlake.llm.text import table, words
+from betlake.llm.text import WORD, table, words
 from betlake.llm.windows import Windows, mix, runs_of_rows, starts
 
+BLANK = r"[\x20\x09-\x0D]"
+#: A word with the white space before it, or the white space at the end of a text.
+PIECE = f"({BLANK}*+{WORD}|{BLANK}+)"
+
 #: Every difference modulo 21 is a difference of two members.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 
@@ -110,8 +114,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The rows with three more columns: ``n_words``, ``n_removed`` and ``kept_text``.
 
     A word goes if a window of ``window`` consecutive words that covers it also starts anywhere else in the
-    corpus, in the same document or another. Kept words are joined by one space. Texts without a repeated
-    window keep all their words; a null or empty text has none. Every row counts, repeated rows included:
+    corpus, in the same document or another. What is kept stays as it was written, with the white space on both
+    sides of a cut; a passage cut at either end of a text takes the white space there along. Texts without a
+    repeated window are unchanged; a null or empty text has no words. Every row counts, repeated rows included:
     their texts are copies of each other. Windows never reach across documents.
     """
     short = window - PERIOD + 1
@@ -141,15 +146,19 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     runs = F.arrow_udf(lambda n, p, s: _kept_runs(n, p, s, window), "array<struct<start:int,length:int>>")
     none = F.array().cast("array<int>")
     out = (keyed.join(places, ["__a", "__b"], "left").join(single, ["__a", "__b"], "left")
-           .withColumn("__words", words(text)).withColumn("n_words", F.size("__words").cast("long"))
+           .withColumn("__pieces", F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1)))
+           .withColumn("n_words", F.size("__pieces").cast("long") - F.coalesce(F.rlike(F.right(text, F.lit(1)), F.lit(BLANK)).cast("long"), F.lit(0)))
            .withColumn("__runs", runs("n_words", F.coalesce("__places", none), F.coalesce("__single", none))))
-    kept = F.flatten(F.transform("__runs", lambda r: F.slice("__words", r["start"], r["length"])))
-    return (out.withColumn("__kept", kept).withColumn("n_removed", F.col("n_words") - F.size("__kept"))
-            .withColumn("kept_text", F.array_join("__kept", " "))
+    # a run of kept words, and the white space between it and the next word
+    run = lambda r: F.concat(F.array_join(F.slice("__pieces", r["start"], r["length"]), ""), F.coalesce(
+        F.regexp_extract(F.get("__pieces", r["start"] + r["length"] - 1), f"^{BLANK}*", 0), F.lit("")))
+    n_kept = F.aggregate("__runs", F.lit(0).cast("long"), lambda n, r: n + r["length"])
+    return (out.withColumn("n_removed", F.col("n_words") - n_kept)
+            .withColumn("kept_text", F.when(F.col("n_removed") == 0, text).otherwise(F.array_join(F.transform("__runs", run), "")))
             .select(*docs.columns, "n_words", "n_removed", "kept_text"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its repeated passages: words before, words removed, digest of what is kept."""
+    """Every document without its repeated passages: words before, words removed, digest of the kept words joined by spaces."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return remove_repeated(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words(F.col("kept_text")), " "), 256).alias("kept_sha256"))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from betlake.llm.substrings import remove_repeated
+from betlake.llm.text import WORD
 
 
 def _brute(texts, window):
@@ -32,8 +33,18 @@ def test_every_repeated_window_goes(spark):
     texts += ["same " * 36, "same " * 34, "a b " * 40, None, "", "  ", texts[0], texts[0], "é\x85ü " * 50]
     rows = [(i, t, i) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int").drop("n_words").repartition(7)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated(docs).collect()}
+    rows = remove_repeated(docs).collect()
+    got = {r.doc_id: (r.n_words, r.n_removed, " ".join(re.findall(WORD, r.kept_text or ""))) for r in rows}
     assert [got[i] for i in range(len(texts))] == _brute(texts, 35)
+    assert all(r.kept_text == texts[r.doc_id] for r in rows if not r.n_removed)
+
+
+def test_what_is_kept_stays_as_written(spark):
+    passage = "\n".join(f"p{i}" for i in range(40))  # made-up texts around one shared passage
+    texts = ["  One\n\n  two\t three \n", f" Head\n\n{passage}\n\n  tail  end\n", f"\n{passage}\n  last", f"first \n {passage} \n", f" {passage} "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_text for r in remove_repeated(docs).collect()}
+    assert got == {0: texts[0], 1: " Head\n\n\n\n  tail  end\n", 2: "\n  last", 3: "first \n ", 4: ""}
 
 
 def test_repeated_rows_and_empty_table(spark):
