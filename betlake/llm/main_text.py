@@ -2,7 +2,8 @@
 
 Every paragraph passes points for its length and commas to the elements around it, and an element's points
 are discounted by the share of its text that is links. The element with the most points holds the article;
-neighbours with many points of their own belong to it. Pages are independent rows: nothing is shuffled.
+its neighbours belong to it, those that are mostly links only with many points of their own. Pages are
+independent rows: nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -151,8 +152,9 @@ def main_text(html: str | None) -> str:
             if e is best:
                 return True
             if e.parent and e.parent is best.parent:
-                good = e.score() >= least if e.tag != "p" else e.chars > 80 and e.linked < e.chars / 4
-                return good and best.tag not in ("article", "main") or e.tag == best.tag == "article" and good
+                if best.tag in ("article", "main"):
+                    return e.tag == best.tag == "article" and e.score() >= least
+                return e.linked <= e.chars / 2 or e.score() >= least
         return False
 
     return "\n\n".join(text for element, text in found if belongs(element))

@@ -14,6 +14,8 @@ PAGES = {  # made-up pages
     f"<div class='cookie notice'>{LONG}</div><div id=content><p>{LONG}</p><p>Short.</p><div class=comments><p>{LONG}</div></div><form>{LONG}</form>":
         f"{LONG.strip()}\n\nShort.",
     f"<div><ul><li><a href=x>{LONG}</a><li><a>Two</a></ul></div><div><p>{LONG}</div>": LONG.strip(),
+    f"<h1>Title</h1><div><p>{LONG}</p><p>{LONG}</p></div><p>Short end.</p><div><a href=x>More</a> <a href=y>pages</a></div>":
+        f"Title\n\n{LONG.strip()}\n\n{LONG.strip()}\n\nShort end.",
     "<script>var a='<p>no</p>'</script><p>Only a < b text": "Only a < b text",
     f"<article><header><h1>Head</h1></header><section><p>{LONG}</section><section><p>End.</section><aside>no</aside></article>":
         f"Head\n\n{LONG.strip()}\n\nEnd.",
