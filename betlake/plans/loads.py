@@ -18,9 +18,12 @@ from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, as_date, default_run_
 from betlake.plans.players import dimension_keys, publish_dimension
 from betlake.plans.quality import replica_health
 from betlake.plans.risk import monthly_summary, score
-from betlake.plans.wagers import FACT_COLUMNS, fact, full_dictionary, merge_dictionaries, observed_dictionary
+from betlake.plans.wagers import (
+    FACT_COLUMNS, fact, fact_rows, full_dictionary, merge_dictionaries, observed_dictionary, touched_since,
+)
 from betlake.session import shared_dir
 from betlake.sources.lake import Lake
+from betlake.sources.layered import LayeredTable
 from betlake.sources.store import StoredTable
 from betlake.operators.rows import drop_copies
 
@@ -64,51 +67,68 @@ def _key_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return [left[c].eqNullSafe(right[c]) for c in cols]
 
 
-def incremental_upsert(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, days: int = 10, run_ts=None,
-                       tag: str = "") -> int:
+def fact_table(spark: SparkSession, path: str) -> LayeredTable:
+    """The stored wager fact."""
+    return LayeredTable(spark, path, FACT_KEY, "fecha")
+
+
+def incremental_upsert(lake: Lake, table: LayeredTable, as_of=DEFAULT_AS_OF, days: int = 10, run_ts=None,
+                       tag: str = "", fold_after: int = 60) -> None:
     """Daily load: recompute the recent window and upsert it by (leg, event, balance, operation).
 
     New content = stored rows outside the window whose key the window does not hold, plus every
     recomputed window row; a recomputed row identical to a stored one keeps its old stamp (the
     change set gets ``run_ts``). Duplicate recomputed keys abort before anything is written.
-    Returns the number of changed rows.
+
+    The window's rows are computed from the coupons it touches, and only the table's recent part is
+    written. Once that reaches back more than ``fold_after`` days, it is folded into the base first.
     """
     run_ts = run_ts or default_run_ts(as_of)
-    stored = table.read()
-    lo = F.date_sub(_day(as_of), int(days))
-    in_window = (F.col("fecha") > lo) & (F.col("created_date") < _midnight(as_of))
-    computed = fact(lake, as_of).where(in_window).select(*FACT_COLUMNS).checkpoint()  # read three times below
+    lo = as_date(as_of) - dt.timedelta(days=int(days))
+    cut = table.cut()
+    if cut and (as_date(as_of) - cut).days > max(fold_after, int(days)):
+        table.commit(table.read(), table.tag())
+        cut = None
+    in_window = table.after(lo) & (F.col("created_date") < _midnight(as_of))
+    computed = fact(touched_since(lake, lo), as_of).where(in_window).select(*FACT_COLUMNS).checkpoint()  # read three times below
     if not computed.groupBy(*FACT_KEY).count().where("count > 1").isEmpty():
         raise DuplicateSourceKeys("recomputed window holds duplicate merge keys; stored table left unchanged")
-    # A stored row identical to a recomputed one has the same dates, so it lies in the window too:
-    # only the window's stored rows are compared, never the whole table.
-    old = stored.where(F.coalesce(in_window, F.lit(False))).select(*FACT_COLUMNS, F.col(STAMP).alias("_old"))
+    cut = min(cut or lo, lo)
+    stored = table.read().where(table.after(cut))
+    # a stored row identical to a recomputed one has the same dates, so it lies in the window too
+    old = stored.where(in_window).select(*FACT_COLUMNS, F.col(STAMP).alias("_old"))
     same = old.groupBy(*FACT_COLUMNS).agg(F.min("_old").alias("_old"))
     n, o = computed.alias("n"), same.alias("o")
     stamped = n.join(o, _key_match(n, o, FACT_COLUMNS), "left")
     stamped = stamped.select(*[F.col(f"n.{c}") for c in FACT_COLUMNS],
                              F.coalesce(F.col("o._old"), _ts(run_ts)).alias(STAMP))
-    keys = computed.select(*FACT_KEY).distinct()
-    kept = stored.where(~F.coalesce(in_window, F.lit(False)))
-    kept = kept.alias("s").join(keys.alias("k"), _key_match(kept.alias("s"), keys.alias("k"), FACT_KEY), "left_anti")
-    table.commit(kept.select(*FACT_COLUMNS, STAMP).unionByName(stamped), tag)
-    return computed.exceptAll(old.drop("_old")).count()
+    kept = table.without_keys(stored.where(~F.coalesce(in_window, F.lit(False))), computed)
+    table.commit_recent(kept.select(*FACT_COLUMNS, STAMP).unionByName(stamped), cut, tag)
 
 
 def change_set(lake: Lake, as_of=DEFAULT_AS_OF, days: int = 15, stored_lag_days: int = 20) -> DataFrame:
     """Rows of the fact computed at ``as_of`` that the fact computed ``stored_lag_days`` earlier
-    does not hold, as a multiset difference over all fact columns, both within the window."""
-    lo = F.date_sub(_day(as_of), int(days))
-    new = fact(lake, as_of).where(F.col("fecha") > lo).select(*FACT_COLUMNS)
-    old_as_of = as_date(as_of) - dt.timedelta(days=stored_lag_days)
-    old = fact(lake, old_as_of).where(F.col("fecha") > lo).select(*FACT_COLUMNS)
-    return new.exceptAll(old)
+    does not hold, over all fact columns, both within the window.
 
+    Both facts hold distinct rows and differ in the settlement state alone, so one build with both
+    states serves: rows equal but for it are grouped, and states they had before are struck out.
+    """
+    lo = as_date(as_of) - dt.timedelta(days=int(days))
+    rows = fact_rows(touched_since(lake, lo), resolucion=as_of, before=as_date(as_of) - dt.timedelta(days=stored_lag_days))
+    rest = [c for c in FACT_COLUMNS if c != "resolucion"]
+    new = F.array_except(F.collect_set("resolucion"), F.collect_set("before"))
+    return rows.where(F.col("fecha") > F.lit(lo)).groupBy(*rest).agg(new.alias("new")).withColumn(
+        "resolucion", F.explode("new")).select(*FACT_COLUMNS)
 
-def delete_recent(table: StoredTable, as_of=DEFAULT_AS_OF, days: int = 10) -> None:
-    """Remove stored rows dated after ``as_of - days`` (undated rows stay), committed atomically."""
-    s = table.read()
-    table.commit(s.where(F.col("fecha").isNull() | (F.col("fecha") <= F.date_sub(_day(as_of), int(days)))))
+
+def delete_recent(table: LayeredTable, as_of=DEFAULT_AS_OF, days: int = 10) -> None:
+    """Remove stored rows dated after ``as_of - days`` (undated rows stay), committed atomically.
+
+    The base's files stay as they are; the recent part hides what is removed.
+    """
+    last = as_date(as_of) - dt.timedelta(days=int(days))
+    cut = min(table.cut() or last, last)
+    table.commit_recent(table.read().where(table.after(cut) & ~table.after(last)), cut)
 
 
 def year_backfill(lake: Lake, table: StoredTable, year: int, as_of=DEFAULT_AS_OF) -> None:
@@ -125,9 +145,9 @@ def year_backfill(lake: Lake, table: StoredTable, year: int, as_of=DEFAULT_AS_OF
 
 
 # ---------------------------------------------------------------- dictionary load
-def dictionary_load(lake: Lake, table: StoredTable, as_of=DEFAULT_AS_OF, tag: str = "") -> None:
-    """Merge the full and observed dictionaries and upsert them by code (first load overwrites)."""
-    merged = merge_dictionaries(full_dictionary(lake.coupons), observed_dictionary(fact(lake, as_of)))
+def dictionary_load(coupons: DataFrame, facts: DataFrame, table: StoredTable, tag: str = "") -> None:
+    """Merge the full dictionary with the codes observed in ``facts`` and upsert them by code (first load overwrites)."""
+    merged = merge_dictionaries(full_dictionary(coupons), observed_dictionary(facts))
     if table.is_empty():
         table.commit(merged, tag)
         return
@@ -146,16 +166,22 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
 
 
 def late_window_refresh(ledger: DataFrame, table: StoredTable, as_of=DEFAULT_AS_OF, days: int = 45) -> None:
-    """Recompute the days of the trailing window from rows arrived before ``as_of`` and replace
-    only those days in the stored daily table (first run: every day)."""
-    rows = drop_copies(ledger).where(F.col("loaded_at") < _midnight(as_of))
-    lo = F.date_sub(_day(as_of), int(days))
+    """Replace every stored day that has a row loaded in the last ``days`` days before ``as_of``.
+
+    Such a day is recomputed over all its rows loaded before ``as_of``, however old it is, so a very late row
+    still corrects it; other days stay as stored. The first run computes every day.
+    """
+    rows = ledger.where(F.col("loaded_at") < _midnight(as_of))
     if table.is_empty():
-        table.commit(daily_totals(rows))
+        table.commit(daily_totals(drop_copies(rows)))
         return
-    window = daily_totals(rows.where(F.to_date("fecha_operacion") > lo))
-    kept = table.read().where(~(F.col("dia") > lo))
-    table.commit(kept.unionByName(window))
+    day = F.to_date("fecha_operacion")
+    late = F.col("loaded_at") >= _midnight(as_date(as_of) - dt.timedelta(days=int(days)))
+    days_hit = F.broadcast(rows.where(late).select(day.alias("dia")).distinct())  # calendar days: some thousands at most
+    fresh = daily_totals(drop_copies(rows.join(days_hit, day.eqNullSafe(F.col("dia")), "left_semi")))
+    kept = table.read()
+    kept = kept.join(days_hit.select(F.col("dia").alias("_dia")), F.col("dia").eqNullSafe(F.col("_dia")), "left_anti")
+    table.commit(kept.unionByName(fresh))
 
 
 # ---------------------------------------------------------------- quarantine sink
@@ -195,7 +221,7 @@ def nightly_run(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None, days:
         run, _, mode = (t.tag() or "").partition(" ")
         return mode if run == run_id else None
 
-    t_fact = StoredTable(spark, f"{store}/wager_fact")
+    t_fact = fact_table(spark, f"{store}/wager_fact")
     if "wager_fact" not in done:
         mode = stored_mode(t_fact)
         if not mode:
@@ -210,7 +236,7 @@ def nightly_run(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None, days:
         mode = stored_mode(t_dic)
         if not mode:
             mode = "full_refresh" if t_dic.is_empty() else "upsert"
-            dictionary_load(lake, t_dic, as_of, f"{run_id} {mode}")
+            dictionary_load(lake.coupons, t_fact.read(), t_dic, f"{run_id} {mode}")
         record("wager_code_dictionary", mode, t_dic)
     t_dim = StoredTable(spark, f"{store}/player_dimension")
     if "player_dimension" not in done:
@@ -233,15 +259,15 @@ def _stamp_from(run_ts, as_of):
 
 
 def wager_fact_full_refresh(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
-    t = StoredTable(spark, f"{fresh_store(spark, 'wager_fact_full_refresh')}/wager_fact")
+    t = fact_table(spark, f"{fresh_store(spark, 'wager_fact_full_refresh')}/wager_fact")
     full_refresh(Lake(spark, base), t, as_of, _stamp_from(run_ts, as_of))
     return t.read().select("partner_coupon_row_id", "partner_event_id", "balance_type_id", "operation_type_id",
                            "created_date", "fecha", "partner_player_id", "row_amount", "resolucion",
                            "diccionario_aadd", STAMP)
 
 
-def _seeded_fact(spark, lake, name, as_of, stamp, transform=None) -> StoredTable:
-    t = StoredTable(spark, f"{fresh_store(spark, name)}/wager_fact")
+def _seeded_fact(spark, lake, name, as_of, stamp, transform=None) -> LayeredTable:
+    t = fact_table(spark, f"{fresh_store(spark, name)}/wager_fact")
     rows = fact(lake, as_of).select(*FACT_COLUMNS)
     if transform is not None:
         rows = transform(rows)
@@ -284,7 +310,8 @@ def wager_fact_year_backfill(spark: SparkSession, base: str, year: int = 2024, a
 
 def wager_code_dictionary_load(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = StoredTable(spark, f"{fresh_store(spark, 'wager_code_dictionary_load')}/wager_code_dictionary")
-    dictionary_load(Lake(spark, base), t, as_of)
+    lake = Lake(spark, base)
+    dictionary_load(lake.coupons, fact(lake, as_of), t)
     return t.read()
 
 

@@ -237,29 +237,25 @@ def player_first_wagers(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- last activity
 def last_activity(ledger: DataFrame, cash: DataFrame, logins: DataFrame, punters: DataFrame) -> DataFrame:
-    """Last wager, approved deposit, withdrawal and login per player key.
+    """Last wager, approved deposit, withdrawal and login of every player key that any of them knows.
 
-    Each source is reduced to one row per key first (logins per replica account, then mapped to
-    the key), and the four are combined by one union + aggregate instead of a chain of outer joins.
+    A key whose rows are all of other kinds (a rejected deposit, say) has nulls. Each source is reduced to one row
+    per key first (logins per replica account, then mapped to the key), and all are combined by one union and one
+    aggregate instead of a chain of outer joins.
     """
     k = "partner_player_id"
-    bet = (ledger.where(F.col("operation_type_id") == WAGER).groupBy(k)
-           .agg(F.max("fecha_operacion").alias("t")).withColumn("kind", F.lit(1)))
     ct, st = F.col("transaction_type_id"), F.col("transaction_status_id")
-    dep = (cash.where((ct == DEPOSIT) & (st == APPROVED)).groupBy(k)
-           .agg(F.max("transaction_approval_date").alias("t")).withColumn("kind", F.lit(2)))
-    wd = (cash.where(ct == WITHDRAWAL).groupBy(k).agg(F.max("transaction_sent_date").alias("t"))
-          .withColumn("kind", F.lit(3)))
-    per_account = logins.groupBy("dw", "player").agg(F.max("created_date").alias("t"))
+    latest = lambda time, cond, name: F.max(F.when(cond, F.col(time))).alias(name)
+    bet = ledger.groupBy(k).agg(latest("fecha_operacion", F.col("operation_type_id") == WAGER, "fecha_ultima_apuesta"))
+    money = cash.groupBy(k).agg(
+        latest("transaction_approval_date", (ct == DEPOSIT) & (st == APPROVED), "fecha_ultimo_deposito"),
+        latest("transaction_sent_date", ct == WITHDRAWAL, "fecha_ultimo_retiro"))
     accounts = punters.select("dw", F.col("id").alias("player"), "partner").distinct()
-    log = (per_account.join(accounts, ["dw", "player"])
-           .select(tenant_key("partner", "player").alias(k), "t").withColumn("kind", F.lit(4)))
-    allx = bet.unionByName(dep).unionByName(wd).unionByName(log)
-    return allx.groupBy(k).agg(
-        F.max(F.when(F.col("kind") == 1, F.col("t"))).alias("fecha_ultima_apuesta"),
-        F.max(F.when(F.col("kind") == 2, F.col("t"))).alias("fecha_ultimo_deposito"),
-        F.max(F.when(F.col("kind") == 3, F.col("t"))).alias("fecha_ultimo_retiro"),
-        F.max(F.when(F.col("kind") == 4, F.col("t"))).alias("fecha_ultima_conexion"))
+    log = (logins.groupBy("dw", "player").agg(F.max("created_date").alias("fecha_ultima_conexion")).join(accounts, ["dw", "player"])
+           .select(tenant_key("partner", "player").alias(k), "fecha_ultima_conexion"))
+    every = bet.unionByName(money, allowMissingColumns=True).unionByName(log, allowMissingColumns=True)
+    return every.groupBy(k).agg(*[F.max(c).alias(c) for c in (
+        "fecha_ultima_apuesta", "fecha_ultimo_deposito", "fecha_ultimo_retiro", "fecha_ultima_conexion")])
 
 
 def player_last_activity(spark: SparkSession, base: str) -> DataFrame:

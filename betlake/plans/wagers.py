@@ -8,6 +8,9 @@ side is shuffled once by coupon, and a player with many coupons is no hot key.
 
 from __future__ import annotations
 
+import datetime as dt
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,14 +59,45 @@ def _movements(lake: Lake) -> DataFrame:
     return ops.join(mv, ["dw", "operation"])
 
 
-def fact(lake: Lake, as_of=DEFAULT_AS_OF, keep_dw: bool = False) -> DataFrame:
+FEW_COUPONS = 2_000_000  # so many ids (some 30 MB) go to every executor; more are joined by a shuffle
+
+
+def touched_since(lake: Lake, day: dt.date) -> SimpleNamespace:
+    """The fact's input tables, cut down to coupons created or resolved after ``day``.
+
+    Only their rows can be dated after ``day``. The coupons are found first, by filters that reach the scans; every
+    other input is then reduced to them before any large join.
+    """
+    after = lambda c: F.col(c) >= F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    coupons = (lake.coupons.where(after("created_date")).select("dw", F.col("id").alias("coupon"))
+               .union(lake.combinations.where(after("resolution_date")).select("dw", "coupon")).distinct().checkpoint())
+    if coupons.count() <= FEW_COUPONS:
+        coupons = F.broadcast(coupons)
+    of = lambda table, name: table.join(coupons.withColumnRenamed("coupon", name), ["dw", name], "left_semi")
+    operations = of(lake.wallet_operations, "event_reference")
+    return SimpleNamespace(
+        punters=lake.punters, sport_events=lake.sport_events, coupon_rows=of(lake.coupon_rows, "coupon"),
+        coupons=of(lake.coupons, "id"), combinations=of(lake.combinations, "coupon"), wallet_operations=operations,
+        wallet_movements=lake.wallet_movements.join(operations.select("dw", F.col("id").alias("operation")), ["dw", "operation"], "left_semi"))
+
+
+def fact(lake: Lake | SimpleNamespace, as_of=DEFAULT_AS_OF, keep_dw: bool = False) -> DataFrame:
     """The wager fact at ``as_of`` (distinct rows)."""
+    out = fact_rows(lake, resolucion=as_of)
+    return (out if keep_dw else out.drop("dw")).distinct()
+
+
+def fact_rows(lake: Lake | SimpleNamespace, **statuses) -> DataFrame:
+    """The rows of the wager fact, repeated ones included, with the settlement state at one or more dates.
+
+    Each of ``statuses`` names a column and the date that it is for; nothing else depends on a date.
+    """
     j = _legs(lake).join(_coupons(lake), ["dw", "coupon"]).join(_movements(lake), ["dw", "coupon"])
     size = F.col("size")
     fecha = (F.when((F.col("op_type") == PRIZE_OP) & F.col("resolution_date").isNotNull(),
                     F.to_date("resolution_date")).otherwise(F.to_date("created_date")))
     row_amount = F.round(F.try_divide(F.col("amount"), size), 2).cast("decimal(15,2)")
-    out = j.select(
+    return j.select(
         "dw", "created_date", "resolution_date", fecha.alias("fecha"),
         tenant_key("partner", "player").alias("partner_player_id"),
         tenant_key("partner", "id").alias("partner_coupon_row_id"), F.col("partner").alias("partner_id"),
@@ -71,7 +105,7 @@ def fact(lake: Lake, as_of=DEFAULT_AS_OF, keep_dw: bool = False) -> DataFrame:
         F.when(size > 1, F.col("legs_in_comp")).otherwise(1).cast("int").alias("cant_ap_evento"),
         F.when(size == 1, 1).when(F.col("legs_in_comp") == size, 2).otherwise(0).cast("int").alias("evento_unico"),
         tenant_key("partner", "event").alias("partner_event_id"), F.col("event").alias("event_id"),
-        settlement_status("resolution_date", "start_date", as_of).alias("resolucion"),
+        *[settlement_status("resolution_date", "start_date", day).alias(name) for name, day in statuses.items()],
         F.col("odds").alias("row_odds"), F.col("c_odds").alias("combination_odds"),
         F.col("stake").alias("combination_stake"), row_amount.alias("row_amount"),
         F.col("balance_type").alias("balance_type_id"), F.col("status").alias("combination_status_id"),
@@ -79,7 +113,6 @@ def fact(lake: Lake, as_of=DEFAULT_AS_OF, keep_dw: bool = False) -> DataFrame:
         F.col("live_betting").alias("live_betting_id"), channel_label("channel").alias("coupon_channel"),
         F.col("room").alias("room_id"), F.col("provider").alias("provider_id"),
         two_digit_code("bet_type", "balance_type", "status", "op_type", "live_betting").alias("diccionario_aadd"))
-    return (out if keep_dw else out.drop("dw")).distinct()
 
 
 def wager_fact_build(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -51,12 +51,12 @@ def test_stored_table_keeps_last_committed_version_on_failure(spark, store):
 
 
 def test_full_refresh_only_on_empty_target_and_reproducible(spark, lake, store):
-    t = StoredTable(spark, f"{store}/fact")
+    t = loads.fact_table(spark, f"{store}/fact")
     assert loads.full_refresh(lake, t, AS_OF, RUN)
     first = rows(t.read(), FACT_COLUMNS + ["fecha_actualizacion"])
     assert all(r.created_date < dt.datetime(2025, 7, 1) for r in t.read().select("created_date").collect())
     assert not loads.full_refresh(lake, t, AS_OF, RUN)
-    t2 = StoredTable(spark, f"{store}/fact2")
+    t2 = loads.fact_table(spark, f"{store}/fact2")
     loads.full_refresh(lake, t2, AS_OF, RUN)
     assert rows(t2.read(), FACT_COLUMNS + ["fecha_actualizacion"]) == first
 
@@ -84,7 +84,7 @@ def test_incremental_upsert_rules(spark, lake01, store):
     stale = stale.where(~((F.col("partner_coupon_row_id") == missing.partner_coupon_row_id)
                           & (F.col("row_id") == missing.row_id) & (F.col("balance_type_id") == missing.balance_type_id)
                           & (F.col("operation_type_id") == missing.operation_type_id)))
-    t = StoredTable(spark, f"{store}/fact")
+    t = loads.fact_table(spark, f"{store}/fact")
     t.commit(stale.withColumn("fecha_actualizacion", F.lit(old_ts).cast("timestamp")))
     loads.incremental_upsert(lake, t, AS_OF, 10, RUN)
     after = t.read()
@@ -112,7 +112,7 @@ def _landing_copy(spark, src, dst, tables, edit=None):
 
 
 def test_duplicate_source_keys_abort_and_leave_store_unchanged(spark, lake, data_root, store):
-    t = StoredTable(spark, f"{store}/fact")
+    t = loads.fact_table(spark, f"{store}/fact")
     built = fact(lake, AS_OF, keep_dw=True)
     t.commit(built.drop("dw").withColumn("fecha_actualizacion", F.lit(RUN).cast("timestamp")))
     version = t.version()
@@ -141,20 +141,83 @@ def test_duplicate_source_keys_abort_and_leave_store_unchanged(spark, lake, data
 
 
 def test_delete_recent_and_year_backfill(spark, lake, store):
-    t = StoredTable(spark, f"{store}/fact")
+    t = loads.fact_table(spark, f"{store}/fact")
     built = fact(lake, AS_OF).select(*FACT_COLUMNS)
     t.commit(built)
     loads.delete_recent(t, AS_OF, 10)
     cut = AS_OF - dt.timedelta(days=10)
     assert rows(t.read(), FACT_COLUMNS) == rows(built.where(F.col("fecha").isNull() | (F.col("fecha") <= F.lit(cut))),
                                                 FACT_COLUMNS)
-    t2 = StoredTable(spark, f"{store}/fact2")
+    t2 = loads.fact_table(spark, f"{store}/fact2")
     t2.commit(built.withColumn("row_amount", F.when(F.year("fecha") == 2024, (F.col("row_amount") * 2).cast("decimal(15,2)"))
                                .otherwise(F.col("row_amount"))))
     loads.year_backfill(lake, t2, 2024, AS_OF)
     assert rows(t2.read(), FACT_COLUMNS) == rows(built, FACT_COLUMNS)
 
 
+def files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_nights_rewrite_the_recent_part_alone(spark, lake, store):
+    """Three nights with a growing source end like a full build, and the base's files stay as they were."""
+    t = loads.fact_table(spark, f"{store}/fact")
+    first = AS_OF - dt.timedelta(days=12)
+    loads.full_refresh(lake, t, first, RUN)
+    base = files(t.version_path(1))
+    for as_of in (first + dt.timedelta(days=4), first + dt.timedelta(days=8), AS_OF):
+        loads.incremental_upsert(lake, t, as_of, 10, RUN)
+        assert t.version() == 1 and files(t.version_path(1)) == base
+        recent = t.recent.read().where("_live")
+        assert recent.where(~(F.col("fecha") > F.lit(first - dt.timedelta(days=10)))).isEmpty()
+    got, want = t.read(), fact(lake, AS_OF).where(F.col("created_date") < F.lit(dt.datetime(2025, 7, 1)))
+    lo = F.lit(AS_OF - dt.timedelta(days=10))
+    assert rows(got.where(F.col("fecha") > lo), FACT_COLUMNS) == rows(want.where(F.col("fecha") > lo), FACT_COLUMNS)
+    assert rows(got, FACT_KEY) == rows(want, FACT_KEY)
+    before = rows(got, got.columns)
+    loads.incremental_upsert(lake, t, AS_OF, 10, RUN, fold_after=5)  # folds the parts first
+    assert t.version() == 2 and rows(t.read(), got.columns) == before
+
+
+def test_a_removed_row_does_not_uncover_the_one_it_replaced(spark, store):
+    from betlake.sources.layered import LayeredTable
+    t = LayeredTable(spark, f"{store}/t", ["k"], "day")
+    day = lambda n: dt.date(2025, 1, n)
+    frame = lambda *r: spark.createDataFrame(r, "k int, day date, v string") if r else spark.createDataFrame([], "k int, day date, v string")
+    t.commit(frame((1, day(1), "old"), (2, day(2), "stays"), (3, day(9), "cut"), (None, None, "undated")))
+    t.commit_recent(frame((1, day(8), "new")), day(5))
+    assert rows(t.read(), ["k", "v"]) == Counter({(1, "new"): 1, (2, "stays"): 1, (None, "undated"): 1})
+    t.commit_recent(frame(), day(5), "second")
+    assert rows(t.read(), ["k", "v"]) == Counter({(2, "stays"): 1, (None, "undated"): 1}) and t.tag() == "second"
+    t.commit(frame((7, day(9), "whole")))
+    assert rows(t.read(), ["k", "v"]) == Counter({(7, "whole"): 1})
+
+
+def test_window_inputs_hold_all_that_the_window_needs(spark, lake01):
+    from betlake.plans.wagers import touched_since
+    lo = AS_OF - dt.timedelta(days=30)
+    cut = touched_since(lake01, lo)
+    assert rows(fact(cut, AS_OF).where(F.col("fecha") > F.lit(lo)), FACT_COLUMNS) == rows(
+        fact(lake01, AS_OF).where(F.col("fecha") > F.lit(lo)), FACT_COLUMNS)
+    assert cut.wallet_movements.count() < lake01.wallet_movements.count() / 5
+
+
+def test_a_very_late_row_corrects_its_day(spark, store):
+    # made-up movements: one arrives 200 days late, a day without a late row is changed in the source
+    columns = ("movement_id long, partner_id long, service_legal_type string, operation_type_id int, movement_amount decimal(15,2), "
+               "fecha_operacion timestamp_ntz, loaded_at timestamp_ntz")
+    at = lambda *d: dt.datetime(*d)
+    from decimal import Decimal
+    first = [(1, 11, "Slots", 4, Decimal(-5), at(2024, 11, 3, 9), at(2024, 11, 3, 10)), (2, 11, None, 3, Decimal(2), at(2024, 12, 1), at(2024, 12, 1))]
+    late = (3, 11, "Slots", 4, Decimal(-7), at(2024, 11, 3, 23), at(2025, 5, 22))
+    t = StoredTable(spark, f"{store}/daily")
+    loads.late_window_refresh(spark.createDataFrame(first, columns), t, dt.date(2025, 5, 1), 45)
+    again = spark.createDataFrame([first[0], late, late], columns)
+    loads.late_window_refresh(again, t, dt.date(2025, 5, 23), 45)
+    assert rows(t.read(), ["service_legal_type", "dia", "stakes", "prizes", "rows"]) == Counter({
+        ("Slots", dt.date(2024, 11, 3), Decimal(12), Decimal(0), 2): 1, (None, dt.date(2024, 12, 1), Decimal(0), Decimal(2), 1): 1})
+
+
 def test_change_set_is_multiset_difference(spark, lake):
     got = Counter(tuple(r) for r in loads.change_set(lake, AS_OF, 15).collect())
     lo = AS_OF - dt.timedelta(days=15)
