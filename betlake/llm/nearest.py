@@ -28,20 +28,26 @@ def rotation(size: int, bits: int = CODE_BITS, seed: int = 1) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, size)))[0].T.astype(np.float32)
 
 
-def _matrix(vectors: pa.ListArray, kind: type = np.float64) -> np.ndarray:
-    flat = vectors.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(vectors), -1).astype(kind)
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
+
+
+def _directions(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(unit vectors, norms). Divided by their largest component first, vectors of any size have exact norms."""
+    largest = np.abs(x).max(axis=1, keepdims=True)
+    x = x / largest
+    norm = np.linalg.norm(x, axis=1)
+    return (x / norm[:, None]).astype(np.float32), norm * largest[:, 0]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], turn: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            x = _matrix(batch.column(1), np.float32)
-            norm = np.linalg.norm(x, axis=1)
-            turned = (x / norm[:, None]) @ turn
+            unit, norm = _directions(_matrix(batch.column(1)))
+            turned = unit @ turn
             bits = np.packbits(turned > 0, axis=1)
             fit = np.abs(turned).sum(axis=1) / np.sqrt(turn.shape[1])  # inner product of the unit vector and its code
-            yield pa.record_batch([*batch.columns, pa.array([b.tobytes() for b in bits], pa.binary()), pa.array(norm, pa.float32()), pa.array(fit.astype(np.float32))],
+            yield pa.record_batch([*batch.columns, pa.array([b.tobytes() for b in bits], pa.binary()), pa.array(norm), pa.array(fit.astype(np.float32))],
                                   names=["id", "vector", "code", "norm", "fit"])
 
 
@@ -59,14 +65,14 @@ def index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embeddi
     turn = rotation(size)
     kind = v.schema["id"].dataType.simpleString()
     return v.where(F.size("vector") == size).mapInArrow(
-        lambda x: _encode(x, turn), f"id {kind}, vector array<double>, code binary, norm float, fit float")
+        lambda x: _encode(x, turn), f"id {kind}, vector array<double>, code binary, norm double, fit float")
 
 
 def _nearest(batches: Iterator[pa.RecordBatch], queries: tuple[np.ndarray, np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
     """(query_id, id, score): each query's k nearest among the rows at hand."""
     query_ids, q = queries
-    turned = (q @ rotation(q.shape[1])).astype(np.float32)
-    q_norm = np.linalg.norm(q, axis=1)
+    unit, q_norm = _directions(q)
+    turned = unit @ rotation(q.shape[1])
     best_q, best_id, best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     limit = np.full(len(q), np.inf)
     for batch in batches:
@@ -79,12 +85,12 @@ def _nearest(batches: Iterator[pa.RecordBatch], queries: tuple[np.ndarray, np.nd
             off = ERROR * np.sqrt(np.maximum(1 - fit ** 2, 0)) / fit / np.sqrt(bits.shape[1] - 1) * norm
             for a in range(0, len(q), 1024):
                 b = slice(a, a + 1024)
-                inner = (turned[b] @ signs.T) * (norm / fit)
+                inner = (turned[b] @ signs.T) * (norm / fit) * q_norm[b, None]
                 square = q_norm[b, None] ** 2 + norm ** 2 - 2 * inner
                 error = 2 * q_norm[b, None] * off + 1e-5 * (q_norm[b, None] ** 2 + norm ** 2)
                 if len(ids) > k + 1:  # one of them may be the query itself
-                    limit[b] = np.minimum(limit[b], np.partition(square + error, k, axis=1)[:, k])
-                row, col = np.nonzero(square - error <= limit[b, None])
+                    limit[b] = np.fmin(limit[b], np.partition(square + error, k, axis=1)[:, k])
+                row, col = np.nonzero(~(square - error > limit[b, None]))  # also where an estimate is no number
                 other = query_ids[row + a] != ids[col]
                 row, col = row[other] + a, col[other]
                 exact = np.concatenate([np.sqrt(((q[row[i:i + 100_000]] - x[col[i:i + 100_000]]) ** 2).sum(axis=1))

@@ -36,3 +36,14 @@ def test_ties_and_odd_vectors(spark, monkeypatch):
         got = nearest.search(nearest.index(vectors), F.col("id") % 100 == 0).orderBy("query_id", "rank").collect()
         assert [(r.query_id, r["rank"], r.id, r.score) for r in got] == [(q, i + 1, *x) for q in want for i, x in enumerate(want[q])]
     assert nearest.search(nearest.index(vectors.limit(0)), F.col("id") % 100 == 0).count() == 0
+
+
+def test_very_small_and_very_large_vectors(spark):
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.standard_normal((60, 4)) * size for size in (1e-30, 1e-170, 1.0, 1e25)])
+    ids = np.arange(len(x)) * 20
+    vectors = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.search(nearest.index(vectors), F.col("id") % 100 == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.id, r.score))
+    assert got == {q: _exact(ids, x, q) for q in got} and len(got) == len(x) / 5
