@@ -20,7 +20,7 @@ from betlake.llm.text import table
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/><]*+)((?:[^>"'<]|"[^"<]*"|'[^'<]*')*+|[^><]*+)>|<[!?/][^><]*+>""", re.I | re.S)
-LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements that start and end a block of text.
 BLOCKS = set("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption
@@ -30,12 +30,16 @@ table tbody td tfoot th thead tr ul""".split())
 SKIPPED = set("iframe noscript object script style svg template textarea title".split())
 #: Elements around an article that are never part of it.
 OUTSIDE = set("aside button dialog footer form menu nav select".split())
-#: Words in an element's class, id or role that mark it as no part of the article, and those that save it.
+#: Words in an element's class, id or role that mark it as no part of the article.
 MARKS = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter
 notice notices pagination popup promo promoted promotion related replies reply search share sharing sidebar social sponsor
 sponsored subscribe subscription toolbar widget""".split())
-SAVING = set("article body content entry main post story text".split())
+#: Words beside a mark that tell of the layout around it, as in ``has-sidebar`` or ``comments-open``.
+LAYOUT = set("closed disabled enabled has hide no off on open show with without".split())
+#: Marks that an id inside an article is no proof of: such ids are often made from a heading.
+TOPICS = set("""ad ads advert advertisement advertising adverts banner consent cookie cookies disclaimer discussion menu navigation
+notice notices promotion related reply search share sharing social sponsor subscription""".split())
 #: An element of the key ends an open one of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -60,12 +64,18 @@ class Element:
 
 
 def _outside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in OUTSIDE or tag == "header" and not any(e.tag in ("article", "main") for e in parent.up()):
+    within = any(e.tag in ("article", "main") for e in parent.up())
+    if tag in OUTSIDE or tag == "header" and not within:
         return True
     if tag in ("html", "body", "main", "article") or "=" not in attributes:
         return False
-    marks = set(re.findall("[a-z]+", " ".join(map("".join, LABELS.findall(attributes))).lower()))
-    return bool(marks & MARKS) and not marks & SAVING
+    for name, *values in LABELS.findall(attributes):
+        marks = MARKS - TOPICS if within and name.lower() == "id" else MARKS
+        for label in "".join(values).lower().split():
+            words = set(re.findall("[a-z]+", label))
+            if words & marks and not words & LAYOUT:
+                return True
+    return False
 
 
 def blocks(html: str) -> list[tuple[Element, str]]:
@@ -147,10 +157,10 @@ def main_text(html: str | None) -> str:
 
     def belongs(element: Element) -> bool:
         for e in element.up():
-            if e.tag in ("ul", "ol", "dl", "table") and e.linked > e.chars / 2:
-                return False  # a list of links
             if e is best:
                 return True
+            if e.tag in ("ul", "ol", "dl", "table") and e.linked > e.chars / 2 and best.tag not in ("article", "main"):
+                return False  # a menu; in an article, a list of links is one of its sources
             if e.parent and e.parent is best.parent:
                 if best.tag in ("article", "main"):
                     return e.tag == best.tag == "article" and e.score() >= least

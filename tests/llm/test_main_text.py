@@ -19,6 +19,12 @@ PAGES = {  # made-up pages
     "<script>var a='<p>no</p>'</script><p>Only a < b text": "Only a < b text",
     f"<article><header><h1>Head</h1></header><section><p>{LONG}</section><section><p>End.</section><aside>no</aside></article>":
         f"Head\n\n{LONG.strip()}\n\nEnd.",
+    f"<article><p>{LONG}</p>" + "".join(f"<div {label}><p>{LONG}</div>" for label in (
+        "class=post-comments", "class='comment-body'", "class=\"cookie-text\"", "class=ad-content", "id=comments", "class='entry notice'")) + "<p>End.</article>":
+        f"{LONG.strip()}\n\nEnd.",
+    f"<article><p>{LONG}</p><section id=promotion><h2>Promotion</h2><p>To captain.</section><ul><li><a href=x>Source one</a><li><a href=y>Source two</a></ul></article>":
+        f"{LONG.strip()}\n\nPromotion\n\nTo captain.\n\nSource one\n\nSource two",
+    f"<div class='content has-sidebar'><p>{LONG}</p><p class=comments-open>Short.</div>": f"{LONG.strip()}\n\nShort.",
     "": "", "   ": "", "<a href=x>link</a>": "", "<": "<", "<p title='a>b'>x</p><!-- <p>no</p>": "x", "<style>p{}": "",
 }
 
