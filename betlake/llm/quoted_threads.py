@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from betlake.llm.text import once
 
 CHUNK = 4096
+LEAST_SHARE = 0.08  # of what a reply quotes, by weight, has to come from its parent
 
 
 def quote_levels(text: Column) -> Column:
@@ -63,9 +64,11 @@ def _originals(parts: DataFrame) -> DataFrame:
     lasts = events.groupBy("key", "range").agg(F.max(said).alias("last"))
     carried = lasts.select("key", "range", F.max("last").over(far).alias("far")).where("far is not null")
     found = (events.withColumn("near", F.max(said).over(near)).where("weight > 0").join(carried, ["key", "range"], "left")
-             .select("id", "weight", F.coalesce("near", "far").alias("original")).where("original is not null"))
+             .select("id", "weight", F.coalesce("near", "far").alias("original")))
     shared = found.groupBy("id", "original").agg(F.sum("weight").alias("shared"))
-    return shared.groupBy("id").agg(F.max_by("original", F.struct("shared", "original")).alias("parent"))
+    known = F.when(F.col("original").isNotNull(), F.struct("shared", "original"))
+    return (shared.groupBy("id").agg(F.max(known).alias("best"), F.sum("shared").alias("quoted"))
+            .where(F.col("best.shared") >= F.col("quoted") * LEAST_SHARE).select("id", F.col("best.original").alias("parent")))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
@@ -73,7 +76,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     Ids are long integers that grow with time: a message can only quote one with a smaller id. ``conversation`` is
     the id of the first message, ``place`` counts its messages from 1 in reply order (by depth, then id), ``parent``
-    is null for a message that quotes no line of an earlier one. Where several messages say and quote the same, the
+    is null for a message that quotes no earlier one, or shares no more than a common line with it. Where several messages say and quote the same, the
     latest before the reply is the original, so conversations that open with a common text stay apart. A reply to
     several messages belongs to the one it quotes most of. Rows without an id are left out; of
     several rows with one id, the one with the smallest text stays; a null text is an empty one. Columns of the new

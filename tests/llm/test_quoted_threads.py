@@ -56,3 +56,11 @@ def test_parts_of_messages_are_found(spark):
         5: "Wrapped\n> the meeting is\n> on Monday in the\n> large room.",
         6: "Both\n> lunch is at noon.\nYes.\n> the meeting is on Monday\n> in the large room.\nYes."}
     assert _parents(spark, mail) == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1}
+
+
+def test_a_common_line_alone_makes_no_parent(spark):
+    mail = {  # made-up mail: of the third message's quotes, only the thanks occur elsewhere
+        1: "Here is the report.\nThanks", 2: "Lunch?",
+        3: "Sure\n> Could you send me the figures of last spring by Friday?\n> The old ones are out of date, I fear.\n> Thanks",
+        4: "Welcome\n> Thanks"}
+    assert _parents(spark, mail) == {1: None, 2: None, 3: None, 4: 1}
