@@ -31,7 +31,7 @@ LOWER = bytes(range(256)).lower()  # of ASCII letters alone
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:
-    """2**(radius + 1) - 1 masks, one of which is zero at any ``radius`` positions; each keeps over half the bits.
+    """2**(radius + 1) - 1 masks, one of which is zero at any ``radius`` positions; each keeps half the bits or more.
 
     Every position has a vector of ``radius`` + 1 bits, and every mask too: it keeps the positions whose vectors
     have an odd number of bits in common with its own. So few positions' vectors never span the whole space:
