@@ -253,6 +253,21 @@ def nightly_run(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None, days:
     return log.read()
 
 
+def publish_to_catalog(spark: SparkSession, store: str, database: str) -> list[str]:
+    """Make the nightly targets under ``store`` tables of a catalog's ``database``, replacing data and schema.
+
+    Returns the names of the tables written; targets that no run has stored yet are left out.
+    """
+    names = []
+    for target in TARGETS:
+        path = f"{store}/{target}"
+        table = fact_table(spark, path) if target == "wager_fact" else StoredTable(spark, path)
+        if table.exists():
+            table.read().hint("rebalance").write.mode("overwrite").saveAsTable(f"{database}.{target}")
+            names.append(target)
+    return names
+
+
 # ---------------------------------------------------------------- entry points
 def _stamp_from(run_ts, as_of):
     return run_ts or default_run_ts(as_of)
@@ -335,7 +350,7 @@ def nightly_refresh_run(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, run
 def _published(spark: SparkSession, name: str, rows: DataFrame, store: str | None) -> DataFrame:
     """Replace the stored table ``name`` by ``rows`` and return what is stored."""
     t = StoredTable(spark, f"{store or fresh_store(spark, name)}/{name}")
-    t.replace(rows)
+    t.replace(rows.hint("rebalance"))
     return t.read()
 
 

@@ -9,15 +9,17 @@ over the bet's selections so the parts add up to the bet's amount.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from betlake.functions.keys import month_key, two_digit_code
 from betlake.functions.labels import age_band, age_years, full_name
+from betlake.plans.affiliates import CONTRACTED, affiliate_id_key
 from betlake.plans.common import DEFAULT_AS_OF
-from betlake.plans.wagers import FACT_COLUMNS
+from betlake.plans.wagers import FACT_COLUMNS, fact
+from betlake.sources.lake import Lake, read_optional
 
 BUSINESS_ZONE = "America/Buenos_Aires"
 MIGRATED_BOOKMAKER = 88
@@ -43,6 +45,13 @@ class NewPlatform:
     bookmakers: DataFrame
 
 
+def read_platform(spark: SparkSession, folder: str) -> tuple[NewPlatform | None, list[str]]:
+    """(platform, names of missing tables) of the tables stored in ``folder``; no platform if any is missing."""
+    tables = {f.name: read_optional(spark, f"{folder}/{f.name}.parquet") for f in fields(NewPlatform)}
+    missing = [name for name, table in tables.items() if table is None]
+    return (None if missing else NewPlatform(**tables)), missing
+
+
 def local_time(utc_ts) -> Column:
     """UTC wall clock -> business-zone wall clock, truncated to the second (no zone on either)."""
     c = F.col(utc_ts) if isinstance(utc_ts, str) else utc_ts
@@ -154,16 +163,50 @@ def with_legacy(legacy_fact: DataFrame, new_rows: DataFrame) -> DataFrame:
     return legacy_fact.select(*FACT_COLUMNS).unionByName(new_rows.select(*FACT_COLUMNS))
 
 
+def fact_over_systems(lake: Lake, platform_folder: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, list[str]]:
+    """(wager fact, names of missing platform tables) over the legacy replicas and, if it is there, the new platform.
+
+    The load goes on without the platform: no row stands in for it, and the names tell what was missing.
+    """
+    platform, missing = read_platform(lake.spark, platform_folder)
+    legacy = fact(lake, as_of)
+    none = lake.spark.createDataFrame([], legacy.select(*FACT_COLUMNS).schema)
+    return with_legacy(legacy, wager_rows(platform) if platform else none), missing
+
+
 # ---------------------------------------------------------------- players
 NEW_PLATFORM_PLAYER_COLUMNS = [
     "partner_player_id", "partner_id", "player_id", "player_alias", "nombre", "apellido", "fecha_nacimiento", "edad",
     "rango_edad", "sexo", "email", "phone", "address", "zip_code", "fecha_registro", "camada_registro",
-    "player_country", "player_state", "player_city", "relacion_diccionario_g_t_s"]
+    "player_country", "player_state", "player_city", "relacion_diccionario_g_t_s",
+    "player_source_id", "partner_affiliate_id", "control_afiliador", "es_afiliado", "afiliador", "source", "tipo_afiliador"]
+
+
+def source_affiliates(affiliates: DataFrame) -> DataFrame:
+    """The active affiliate of each tenant's traffic source; of several, the one with the latest contract."""
+    latest = F.struct("fecha_contrato", "nombre_affiliate", "nombre_source", "tipo_tabla", "tipo_afiliador", "affiliate_id")
+    return (affiliates.where((F.col("activo") == 1) & F.col("source_id").isNotNull())
+            .groupBy("partner_id", "source_id").agg(F.max(latest).alias("a")).select("partner_id", "source_id", "a.*"))
+
+
+def with_affiliates(players: DataFrame, affiliates: DataFrame) -> DataFrame:
+    """Players with the affiliate that their reseller (``player_source_id``) stands for.
+
+    Players of a contracted affiliate count as 'Nuevo' if they registered on or after the contract date, else as
+    'Fidelizado'. Without an affiliate, or with one of another kind, the flags are null.
+    """
+    a = source_affiliates(affiliates).select(
+        F.col("partner_id").cast("int").alias("partner_id"), F.col("source_id").cast("bigint").alias("player_source_id"), "fecha_contrato",
+        affiliate_id_key("partner_id", "affiliate_id").alias("partner_affiliate_id"), F.col("nombre_affiliate").alias("afiliador"),
+        F.col("nombre_source").alias("source"), "tipo_afiliador", (F.lower(F.trim("tipo_tabla")) == CONTRACTED.lower()).alias("contracted"))
+    new = F.when(F.col("fecha_registro") >= F.col("fecha_contrato"), "Nuevo").when(F.col("fecha_contrato").isNotNull(), "Fidelizado")
+    return players.join(a, ["partner_id", "player_source_id"], "left").withColumns({
+        "control_afiliador": F.when(F.col("contracted"), new), "es_afiliado": F.when(F.col("contracted"), "Es Afiliado")})
 
 
-def player_dimension(np: NewPlatform, countries: DataFrame, states: DataFrame, cities: DataFrame,
+def player_dimension(np: NewPlatform, countries: DataFrame, states: DataFrame, cities: DataFrame, affiliates: DataFrame,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Players of the platform, keyed like the legacy dimension, with location names."""
+    """Players of the platform, keyed like the legacy dimension, with location names and affiliates."""
     u = ordinary_users(np.users)
     bk = np.bookmakers.select("bookmaker_id", "partner").distinct()
     loc = (cities.select(F.col("id").alias("city_id"), F.col("code").alias("player_city"), "state_id")
@@ -176,7 +219,7 @@ def player_dimension(np: NewPlatform, countries: DataFrame, states: DataFrame, c
     j = u.join(bk, "bookmaker_id").join(loc, "city_id", "left")
     # gender ids of the platform are 1 female, 2 male: the legacy coding is the other way round
     sexo = F.when(F.col("gender_id") == 1, 2).when(F.col("gender_id") == 2, 1).otherwise(F.col("gender_id"))
-    return j.select(
+    players = j.select(
         F.concat(F.col("partner").cast("string"),
                  player_local_id(F.col("id"), F.col("bookmaker_id"), F.col("legacy_player_id"))).alias("partner_player_id"),
         F.col("partner").cast("int").alias("partner_id"), F.col("id").cast("bigint").alias("player_id"),
@@ -185,7 +228,9 @@ def player_dimension(np: NewPlatform, countries: DataFrame, states: DataFrame, c
         age_band(edad).alias("rango_edad"), sexo.cast("int").alias("sexo"), "email",
         F.col("mobile_phone").alias("phone"), F.col("address1").alias("address"), F.col("postcode").alias("zip_code"),
         reg.alias("fecha_registro"), month_key(reg).alias("camada_registro"), "player_country", "player_state",
-        "player_city", two_digit_code(sexo, F.lit(3), F.lit(2)).alias("relacion_diccionario_g_t_s"))
+        "player_city", two_digit_code(sexo, F.lit(3), F.lit(2)).alias("relacion_diccionario_g_t_s"),
+        F.col("referrer_reseller_id").cast("bigint").alias("player_source_id"))
+    return with_affiliates(players, affiliates).select(*NEW_PLATFORM_PLAYER_COLUMNS)
 
 
 # Contact columns where the platform's value wins when present; zip code and exclusion date are

@@ -236,26 +236,36 @@ def player_first_wagers(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- last activity
-def last_activity(ledger: DataFrame, cash: DataFrame, logins: DataFrame, punters: DataFrame) -> DataFrame:
-    """Last wager, approved deposit, withdrawal and login of every player key that any of them knows.
+def last_payments_and_logins(cash: DataFrame, logins: DataFrame, punters: DataFrame) -> DataFrame:
+    """Last approved deposit, withdrawal and login of every player key in either source.
 
-    A key whose rows are all of other kinds (a rejected deposit, say) has nulls. Each source is reduced to one row
-    per key first (logins per replica account, then mapped to the key), and all are combined by one union and one
-    aggregate instead of a chain of outer joins.
+    Each source is reduced to one row per key first; logins per replica account, then mapped to the key.
     """
     k = "partner_player_id"
     ct, st = F.col("transaction_type_id"), F.col("transaction_status_id")
-    latest = lambda time, cond, name: F.max(F.when(cond, F.col(time))).alias(name)
-    bet = ledger.groupBy(k).agg(latest("fecha_operacion", F.col("operation_type_id") == WAGER, "fecha_ultima_apuesta"))
+    latest = lambda time, cond: F.max(F.when(cond, F.col(time)))
     money = cash.groupBy(k).agg(
-        latest("transaction_approval_date", (ct == DEPOSIT) & (st == APPROVED), "fecha_ultimo_deposito"),
-        latest("transaction_sent_date", ct == WITHDRAWAL, "fecha_ultimo_retiro"))
+        latest("transaction_approval_date", (ct == DEPOSIT) & (st == APPROVED)).alias("fecha_ultimo_deposito"),
+        latest("transaction_sent_date", ct == WITHDRAWAL).alias("fecha_ultimo_retiro"))
     accounts = punters.select("dw", F.col("id").alias("player"), "partner").distinct()
     log = (logins.groupBy("dw", "player").agg(F.max("created_date").alias("fecha_ultima_conexion")).join(accounts, ["dw", "player"])
            .select(tenant_key("partner", "player").alias(k), "fecha_ultima_conexion"))
-    every = bet.unionByName(money, allowMissingColumns=True).unionByName(log, allowMissingColumns=True)
-    return every.groupBy(k).agg(*[F.max(c).alias(c) for c in (
-        "fecha_ultima_apuesta", "fecha_ultimo_deposito", "fecha_ultimo_retiro", "fecha_ultima_conexion")])
+    return _latest(money.unionByName(log, allowMissingColumns=True))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("partner_player_id").agg(*[F.max(c).alias(c) for c in rows.columns if c != "partner_player_id"])
+
+
+def last_activity(ledger: DataFrame, cash: DataFrame, logins: DataFrame, punters: DataFrame) -> DataFrame:
+    """Last wager, approved deposit, withdrawal and login of every player key that any source knows.
+
+    A key whose rows are all of other kinds (a rejected deposit, say) has nulls. The sources are combined by a union
+    and an aggregate instead of a chain of outer joins.
+    """
+    wagers = ledger.groupBy("partner_player_id").agg(
+        F.max(F.when(F.col("operation_type_id") == WAGER, F.col("fecha_operacion"))).alias("fecha_ultima_apuesta"))
+    return _latest(wagers.unionByName(last_payments_and_logins(cash, logins, punters), allowMissingColumns=True))
 
 
 def player_last_activity(spark: SparkSession, base: str) -> DataFrame:
@@ -298,9 +308,8 @@ def dimension(lake: Lake, as_of=DEFAULT_AS_OF, run_ts: dt.datetime | None = None
     prof = _type(_category(prof))
     prof = prof.select(k, F.when(F.col("n_bets") > 0, F.col("Categoria")).alias("Categoria"),
                        F.when(F.col("n_bets") > 0, F.col("Tipo_Jugador")).alias("Tipo_Jugador"),
-                       F.col("_abs.fecha_operacion").alias("fecha_primera_apuesta_abs"))
-    act = last_activity(lake.ledger, lake.cash_transactions, lake.login_ips, lake.punters).select(
-        k, "fecha_ultima_apuesta", "fecha_ultimo_deposito", "fecha_ultima_conexion")
+                       F.col("_abs.fecha_operacion").alias("fecha_primera_apuesta_abs"), "fecha_ultima_apuesta")
+    act = last_payments_and_logins(lake.cash_transactions, lake.login_ips, lake.punters).drop("fecha_ultimo_retiro")
     coh = deposit_cohort(lake.cash_transactions).select(k, "Camada_deposito")
     vip = vip_segment(lake.vip_list, lake.punters).select(k, "VIP")
     d = (b.join(prof, k, "left").join(act, k, "left").join(coh, k, "left").join(vip, k, "left")
@@ -333,5 +342,5 @@ def publish_dimension(lake: Lake, store: str, as_of=DEFAULT_AS_OF, run_ts=None)
     kept, report = dimension(lake, as_of, run_ts)
     StoredTable(lake.spark, f"{store}/player_dimension_duplicates").commit(report)
     t = StoredTable(lake.spark, f"{store}/player_dimension")
-    t.commit(kept)
+    t.commit(kept.hint("rebalance"))  # files of the session's target size, however many tasks the last join had
     return t.read()

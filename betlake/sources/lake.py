@@ -66,6 +66,26 @@ class Lake:
         raise AttributeError(name)
 
 
+class CatalogLake(Lake):
+    """The landing tables as tables of a catalog's ``database``, read by name."""
+
+    def _raw(self, name: str) -> DataFrame:
+        return self.spark.read.table(f"{self.base}.{name}")
+
+
+class ReplicaLake(Lake):
+    """Replicated tables in one folder per replica (``folders`` by its number), all others under ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str, folders: dict[int, str], period_year: int | None = None):
+        super().__init__(spark, base, period_year)
+        self.folders = folders
+
+    def _raw(self, name: str) -> DataFrame:
+        if "dw" not in SCHEMAS[name].fieldNames():
+            return super()._raw(name)
+        return read_replicas(self.spark, name, {dw: f"{folder}/{name}.parquet" for dw, folder in self.folders.items()})
+
+
 PERIOD_COLUMN = "Year"
 
 

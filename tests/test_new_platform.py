@@ -2,12 +2,15 @@
 the migrated bookmaker, the player dimension and the merge of a migrated tenant."""
 
 import datetime as dt
+from dataclasses import fields, replace
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from betlake.plans import new_platform as npf
+from betlake.plans.wagers import fact
+from betlake.sources.lake import Lake
 
 UTC = dt.datetime
 
@@ -110,8 +113,18 @@ def test_player_dimension_keys_like_the_legacy_dimension(spark, platform):
     countries = spark.createDataFrame([(1, "AR")], "id long, code string")
     states = spark.createDataFrame([(3, "Cordoba", 1)], "id long, code string, country_id long")
     cities = spark.createDataFrame([(7, "Rio Cuarto", 3)], "id long, code string, state_id long")
-    d = {r["player_id"]: r for r in npf.player_dimension(platform, countries, states, cities,
+    # made-up affiliates of tenant 11's source 9: an inactive one, and two of which the later contract counts
+    affiliates = spark.createDataFrame(
+        [(11, 5, 9, "Old", "S9", "CPA", "Afiliador", dt.date(2020, 1, 1), 1), (11, 6, 9, "Ana", "S9", "CPA", "Afiliador", dt.date(2024, 1, 2), 1),
+         (11, 7, 9, "Off", "S9", "CPA", "Afiliador", dt.date(2024, 9, 9), 0), (46, 8, 9, "Flu", "S9", "CPA", "Influencer", dt.date(2020, 1, 1), 1)],
+        "partner_id long, affiliate_id long, source_id long, nombre_affiliate string, nombre_source string, tipo_afiliador string, "
+        "tipo_tabla string, fecha_contrato date, activo int")
+    platform = replace(platform, users=platform.users.withColumn("referrer_reseller_id", F.when(F.col("id") < 3, 9)))
+    d = {r["player_id"]: r for r in npf.player_dimension(platform, countries, states, cities, affiliates,
                                                          dt.date(2025, 1, 1)).collect()}
+    flags = lambda r: (r["afiliador"], r["partner_affiliate_id"], r["es_afiliado"], r["control_afiliador"])
+    assert flags(d[1]) == ("Ana", 1100006, "Es Afiliado", "Fidelizado")  # registered a day before the contract
+    assert flags(d[2]) == ("Flu", 4600008, None, None) and flags(d[3]) == (None, None, None, None)
     assert set(d) == {1, 2, 3}
     assert d[1]["partner_player_id"] == "111"
     assert d[2]["partner_player_id"] == "4655"
@@ -156,6 +169,18 @@ def test_with_legacy_appends_by_name(spark, platform):
     assert both.where(F.col("row_id").isNull()).count() == 0
 
 
+def test_fact_goes_on_without_the_platform_and_says_so(spark, platform, data_root, tmp_path):
+    lake = Lake(spark, f"{data_root}/sf0.001")
+    alone, missing = npf.fact_over_systems(lake, str(tmp_path / "nowhere"))
+    assert missing == [f.name for f in fields(npf.NewPlatform)]
+    n = alone.count()
+    assert n == fact(lake).count() > 0
+    for f in fields(npf.NewPlatform):
+        getattr(platform, f.name).write.parquet(str(tmp_path / f"{f.name}.parquet"))
+    both, missing = npf.fact_over_systems(lake, str(tmp_path))
+    assert missing == [] and both.count() == n + npf.wager_rows(platform).count()
+
+
 def test_long_user_ids_keep_distinct_keys(spark):
     from pyspark.sql import functions as F
     from betlake.plans.new_platform import MIGRATED_BOOKMAKER, player_local_id

@@ -6,9 +6,13 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from betlake.sources.lake import Lake
+from betlake.plans.loads import publish_to_catalog
+from betlake.sources.lake import CatalogLake, Lake, ReplicaLake
+from betlake.sources.layered import LayeredTable
 from betlake.sources.schemas import SCHEMAS
+from betlake.sources.store import StoredTable
 
 
 @pytest.fixture
@@ -46,3 +50,43 @@ def test_period_year_reads_only_that_partition(spark, landing):
     assert "PartitionFilters: [isnotnull(Year" in plan and "= 2025)" in plan
     history = Lake(spark, landing).wallet_balances
     assert history.count() == 3
+
+
+def test_replica_folders_make_one_table(spark, landing, data_root):
+    whole = Lake(spark, f"{data_root}/sf0.001")
+    for dw in range(4):
+        whole.coupons.where(f"dw = {dw}").drop("dw").write.parquet(f"{landing}/{dw}/coupons.parquet")
+    lake = ReplicaLake(spark, whole.base, {dw: f"{landing}/{dw}" for dw in range(4)})
+    assert lake.coupons.exceptAll(whole.coupons).isEmpty() and lake.coupons.count() == whole.coupons.count()
+    assert lake.ledger.count() == whole.ledger.count()
+
+
+def test_tables_by_catalog_name(spark, landing, data_root):
+    whole = Lake(spark, f"{data_root}/sf0.001")
+    spark.sql(f"CREATE DATABASE landing_test LOCATION '{landing}/db'")
+    whole.vip_list.write.saveAsTable("landing_test.vip_list")
+    assert CatalogLake(spark, "landing_test").vip_list.count() == whole.vip_list.count()
+    table = StoredTable(spark, f"{landing}/store/player_dimension")
+    table.commit(spark.range(3))
+    assert publish_to_catalog(spark, f"{landing}/store", "landing_test") == ["player_dimension"]
+    table.commit(spark.range(5).selectExpr("id", "id AS twice"))
+    publish_to_catalog(spark, f"{landing}/store", "landing_test")
+    assert spark.catalog.tableExists("landing_test.player_dimension")
+    assert spark.read.table("landing_test.player_dimension").where("twice = id").count() == 5
+
+
+def test_layered_table_lies_in_order_of_the_day(spark, landing):
+    table = LayeredTable(spark, f"{landing}/t", ["k"], "day")
+    days = spark.range(20_000).selectExpr("uuid() AS k", "date_add(DATE'2024-01-01', int(hash(id) % 300)) AS day")
+    small = {"advisoryPartitionSizeInBytes": "100k", "coalescePartitions.minPartitionSize": "10k", "coalescePartitions.parallelismFirst": "false"}
+    for name, value in small.items():
+        spark.conf.set(f"spark.sql.adaptive.{name}", value)
+    try:
+        table.commit(days)
+    finally:
+        for name in small:
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    files = table.read().groupBy(F.input_file_name().alias("f")).agg(F.min("day").alias("a"), F.max("day").alias("b"), F.count("*").alias("n"))
+    files = files.orderBy("a").collect()
+    assert 4 <= len(files) <= 20 and max(f.n for f in files) < 4 * min(f.n for f in files)
+    assert all(x.b <= y.a for x, y in zip(files, files[1:]))  # a day lies in one file, or in two at a border
