@@ -240,7 +240,7 @@ def compress(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
         raise ValueError(f"vectors of {size} components can't be cut into {positions} equal parts")
     fine = fine.where(F.size("vector") == size)
     first = [r.vector for r in fine.orderBy(F.col(f"row.{id_col}").asc_nulls_last(), "vector").limit(entries).collect()]
-    books = np.floor(np.array(first).reshape(len(first), positions, -1) * SCALE).astype(np.int64).transpose(1, 0, 2)
+    books = np.floor(np.array(first).reshape(len(first), positions, size // positions) * SCALE).astype(np.int64).transpose(1, 0, 2)
     kind = fine.schema["row"].dataType.simpleString()
     planted = fine.mapInArrow(lambda x: _plant(x, positions), f"rows array<{kind}>, trees binary").checkpoint()
     for _ in range(rounds if first else 0):
