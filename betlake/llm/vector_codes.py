@@ -26,7 +26,7 @@ from betlake.llm.text import table
 
 SCALE = 256
 LARGEST = float(1 << 24)  # for whole components up to this size, sums of squares stay exact in 64 bits
-BLOCK = 8192  # vectors that share trees
+BLOCK = 2048  # vectors that share trees
 LEAF = 32  # a ball of so few points is not split
 
 
