@@ -91,15 +91,13 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
              .select("id", "range", "p.*").checkpoint())
     linked = parts.select("id").join(_originals(parts), "id", "left").checkpoint()
 
-    # every round doubles how far each message has looked up
-    up = linked.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("depth"))
-    while True:
-        above = up.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        up = up.join(above, "top").select("id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"),
-                                          (F.col("more") > 0).alias("moved")).checkpoint()
-        if up.where("moved").isEmpty():
-            break
-        up = up.drop("moved")
+    # every round doubles how far a message has looked up; those that have found their first message are done
+    up = linked.select("id", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("depth"),
+                       F.col("parent").isNotNull().alias("open"))
+    while not up.where("open").isEmpty():
+        above = up.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("open").alias("further"))
+        moved = up.where("open").join(above, "top").select("id", "higher", F.col("depth") + F.col("more"), "further")
+        up = up.where("not open").union(moved).checkpoint()
 
     # places: counted by small chunks of ids, so that no task has to sort a whole conversation
     placed = up.select("id", F.col("top").alias("conversation"), "depth", F.floor(F.col("id") / CHUNK).alias("chunk"))
