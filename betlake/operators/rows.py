@@ -6,9 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
-    """Remove verbatim repeated rows (all columns equal)."""
-    return df.distinct()
+def drop_copies(df: DataFrame, *columns: str) -> DataFrame:
+    """Remove verbatim repeated rows (all columns equal).
+
+    With ``columns``, only these are kept and shuffled. The table's row id must be among them, so that no rows but
+    copies are equal.
+    """
+    return (df.select(*columns) if columns else df).distinct()
+
+
+def drop_copies_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Remove verbatim repeated rows and leave the rest partitioned by ``keys``, ready for joins and windows on them.
+
+    One shuffle serves the copies and what follows. All rows of a key go to one task, so the keys must be ids of
+    which none has very many rows.
+    """
+    return df.repartition(*keys).distinct()
 
 
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -185,7 +185,7 @@ def shared_password_case(lake: Lake) -> DataFrame:
     token itself leaves the scan only as a digest and never reaches the output. Groups are
     aggregated first (a hot token collapses map-side) and joined back by digest.
     """
-    acc = (lake.punters.distinct().where(F.col("password").isNotNull())
+    acc = (lake.punters.where(F.col("password").isNotNull())  # copies change neither distinct counts nor maxima
            .select(tenant_key("partner", "id").alias("partner_player_id"),
                    F.sha2(F.col("password"), 256).alias("tok"), "status"))
     groups = acc.groupBy("tok").agg(F.count_distinct("partner_player_id").alias("n"),

@@ -2,8 +2,10 @@
 
 Grain: one row per coupon leg and wallet movement. Every join stays inside one replica (``dw``
 is part of each key). The plan joins three inputs keyed by (dw, coupon): legs with their fixture,
-the coupon with its combination and player, and the coupon's stake/prize movements; so each large
-side is shuffled once by coupon, and a player with many coupons is no hot key.
+the coupon with its combination and player, and the coupon's stake/prize movements. Each is first
+completed by its fixture, player or operation and then shuffled once by coupon; copies are dropped,
+legs counted and the inputs joined where they then lie. Joins by fixture and player read plain
+shuffles, which adaptive execution can split where one of them is very popular.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from betlake.functions.keys import decode_part, tenant_key, two_digit_code
 from betlake.functions.labels import channel_label, settlement_status
+from betlake.operators.rows import drop_copies_by
 from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, dsum
 from betlake.plans.players import ordinary_punters
 from betlake.sources.lake import Lake
@@ -33,9 +36,9 @@ FACT_COLUMNS = [
 def _legs(lake: Lake) -> DataFrame:
     """Distinct legs with their fixture and the number of distinct legs of the coupon in that
     competition (a window over one coupon's legs, so bounded by the coupon size)."""
-    legs = lake.coupon_rows.select("dw", "id", "coupon", "event", "live_betting", "odds", "provider").distinct()
-    ev = lake.sport_events.select("dw", F.col("id").alias("event"), "competition", "start_date").distinct()
-    j = legs.join(ev, ["dw", "event"])
+    legs = lake.coupon_rows.select("dw", "id", "coupon", "event", "live_betting", "odds", "provider")
+    ev = drop_copies_by(lake.sport_events.select("dw", F.col("id").alias("event"), "competition", "start_date"), "dw", "event")
+    j = drop_copies_by(legs.join(ev, ["dw", "event"]), "dw", "coupon")
     w = Window.partitionBy("dw", "coupon", "competition")
     return j.withColumn("legs_in_comp", F.size(F.collect_set("id").over(w)))
 
@@ -43,20 +46,20 @@ def _legs(lake: Lake) -> DataFrame:
 def _coupons(lake: Lake) -> DataFrame:
     """Coupons of ordinary players with their combination."""
     cp = lake.coupons.select("dw", F.col("id").alias("coupon"), "created_date", "player", "bet_type",
-                             "channel", "room").distinct()
+                             "channel", "room")
     co = lake.combinations.select("dw", "coupon", "resolution_date", "size", F.col("odds").alias("c_odds"),
-                                  "stake", "status").distinct()
-    pl = ordinary_punters(lake.punters).select("dw", F.col("id").alias("player"), "partner").distinct()
-    return cp.join(co, ["dw", "coupon"]).join(pl, ["dw", "player"])
+                                  "stake", "status")
+    pl = drop_copies_by(ordinary_punters(lake.punters).select("dw", F.col("id").alias("player"), "partner"), "dw", "player")
+    return drop_copies_by(cp.join(pl, ["dw", "player"]), "dw", "coupon").join(drop_copies_by(co, "dw", "coupon"), ["dw", "coupon"])
 
 
 def _movements(lake: Lake) -> DataFrame:
     """Stake and prize movements of non-internal balances, keyed by the coupon they reference."""
     ops = (lake.wallet_operations.where(F.col("type").isin(PRIZE_OP, STAKE_OP) & F.col("event_reference").isNotNull())
            .select("dw", F.col("id").alias("operation"), F.col("event_reference").alias("coupon"),
-                   F.col("type").alias("op_type")).distinct())
-    mv = lake.wallet_movements.where(F.col("balance_type") != INTERNAL_BALANCE).distinct()
-    return ops.join(mv, ["dw", "operation"])
+                   F.col("type").alias("op_type")))
+    mv = lake.wallet_movements.where(F.col("balance_type") != INTERNAL_BALANCE)
+    return drop_copies_by(ops, "dw", "operation").join(drop_copies_by(mv, "dw", "operation"), ["dw", "operation"])
 
 
 FEW_COUPONS = 2_000_000  # so many ids (some 30 MB) go to every executor; more are joined by a shuffle

@@ -18,6 +18,22 @@ APPROVED = 2
 
 
 
+# What the monthly figures need of a movement and of a payment, each with its row id.
+MOVEMENT = ["movement_id", "partner_id", "partner_player_id", "service_legal_type", "operation_type_id", "balance_type_id",
+            "movement_amount", "fecha_operacion"]
+PAYMENT = ["partner_transaction_id", "partner_id", "partner_player_id", "transaction_type_id", "transaction_amount", "fecha"]
+
+
+def movements(ledger: DataFrame, *operations: int) -> DataFrame:
+    """The ledger's movements, each once, of the given operations."""
+    return drop_copies(ledger.where(F.col("operation_type_id").isin(*operations)), *MOVEMENT)
+
+
+def approved_payments(cash: DataFrame) -> DataFrame:
+    """The approved payments, each once."""
+    return drop_copies(cash.where(F.col("transaction_status_id") == APPROVED), *PAYMENT)
+
+
 # ---------------------------------------------------------------- revenue by vertical
 def ggr_by_vertical(ledger: DataFrame) -> DataFrame:
     """Per tenant, vertical and month: cash and bonus stakes, prizes, GGR and distinct players.
@@ -26,8 +42,7 @@ def ggr_by_vertical(ledger: DataFrame) -> DataFrame:
     aggregation levels: per player first (combined map-side, so a hot player costs one row per
     month), then per group, where the distinct player count is a plain count.
     """
-    rows = (drop_copies(ledger).where(F.col("operation_type_id").isin(WAGER, PRIZE))
-            .withColumn("mes", month_key("fecha_operacion")))
+    rows = movements(ledger, WAGER, PRIZE).withColumn("mes", month_key("fecha_operacion"))
     g = ["partner_id", "service_legal_type", "mes"]
     per_player = rows.groupBy(*g, "partner_player_id").agg(
         dsum(-F.col("movement_amount"), (F.col("operation_type_id") == WAGER) & (F.col("balance_type_id") == CASH)).alias("stakes_cash"),
@@ -49,8 +64,7 @@ def cash_flow_pivot(cash: DataFrame) -> DataFrame:
 
     A fixed-value pivot written as conditional sums: one aggregate, no extra job to find values.
     """
-    rows = drop_copies(cash).where(F.col("transaction_status_id") == APPROVED)
-    out = rows.groupBy("partner_player_id", month_key("fecha").alias("mes")).agg(
+    out = approved_payments(cash).groupBy("partner_player_id", month_key("fecha").alias("mes")).agg(
         dsum(F.col("transaction_amount"), F.col("transaction_type_id") == DEPOSIT).alias("deposits"),
         dsum(F.col("transaction_amount"), F.col("transaction_type_id") == WITHDRAWAL).alias("withdrawals"),
         dsum(F.col("transaction_amount"), F.col("transaction_type_id") == ADJUSTMENT).alias("adjustments"),
@@ -139,11 +153,11 @@ def monthly_activity(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     Both sources are deduplicated verbatim, brought to one long shape and aggregated once per
     (player, month): a single shuffle instead of a full outer join of two aggregates.
     """
-    led = drop_copies(ledger).select(
+    led = drop_copies(ledger, *[c for c in MOVEMENT if c != "service_legal_type"]).select(
         "partner_player_id", month_key("fecha_operacion").alias("mes"), "partner_id",
         F.lit(True).alias("is_ledger"), "operation_type_id", "balance_type_id",
         F.col("movement_amount").alias("amount"), F.lit(None).cast("int").alias("cash_type"))
-    csh = (drop_copies(cash).where(F.col("transaction_status_id") == APPROVED).select(
+    csh = (approved_payments(cash).select(
         "partner_player_id", month_key("fecha").alias("mes"), "partner_id",
         F.lit(False).alias("is_ledger"), F.lit(None).cast("int").alias("operation_type_id"),
         F.lit(None).cast("int").alias("balance_type_id"), F.col("transaction_amount").alias("amount"),
@@ -217,7 +231,7 @@ def player_deposit_cohort(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- tenant KPIs
 def tenant_kpis(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     """Monthly management figures per tenant from ledger, approved cash and the FTD cohort."""
-    led = drop_copies(ledger).where(F.col("operation_type_id").isin(WAGER, PRIZE))
+    led = movements(ledger, WAGER, PRIZE).drop("service_legal_type", "balance_type_id")
     per_player = led.groupBy("partner_id", month_key("fecha_operacion").alias("mes"), "partner_player_id").agg(
         F.max(F.when(F.col("operation_type_id") == WAGER, 1).otherwise(0)).alias("act"),
         dsum(-F.col("movement_amount"), F.col("operation_type_id") == WAGER).alias("stakes"), dsum(F.col("movement_amount"), F.col("operation_type_id") == PRIZE).alias("prizes"))
@@ -225,8 +239,7 @@ def tenant_kpis(ledger: DataFrame, cash: DataFrame) -> DataFrame:
         F.sum("act").cast("bigint").alias("active_players"), dsum(F.col("stakes")).alias("stakes"),
         dsum(F.col("prizes")).alias("prizes"), F.lit(None).cast(MONEY_SUM).alias("deposits"),
         F.lit(None).cast(MONEY_SUM).alias("withdrawals"), F.lit(None).cast("bigint").alias("ftds"))
-    csh = drop_copies(cash).where(F.col("transaction_status_id") == APPROVED)
-    cash_m = csh.groupBy("partner_id", month_key("fecha").alias("mes")).agg(
+    cash_m = approved_payments(cash).groupBy("partner_id", month_key("fecha").alias("mes")).agg(
         F.lit(None).cast("bigint").alias("active_players"), F.lit(None).cast(MONEY_SUM).alias("stakes"),
         F.lit(None).cast(MONEY_SUM).alias("prizes"),
         dsum(F.col("transaction_amount"), F.col("transaction_type_id") == DEPOSIT).alias("deposits"),
