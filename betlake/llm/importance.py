@@ -19,7 +19,7 @@ from betlake.llm.text import table
 BITS = 18
 MOST_LABELS = 200_000
 PRIOR = 2.0  # occurrences by which a rare n-gram's ratio is drawn to 1
-TEMPERATURE = 0.001
+TEMPERATURE = 0.003  # documents whose mean log ratios differ by less are told apart by chance more than by weight
 CLEAN_LOST_COSTS = 3.0  # a good document lost weighs as much as so many bad ones kept
 
 
@@ -125,7 +125,7 @@ def drawn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     ``labels`` has (doc_id, quality, toxic); an id is good if all its rows say quality 1 and toxic 0. At most
     MOST_LABELS labelled ids are used, chosen by a hash. Of them a fifth is held out of the models and gives the
-    weight that best parts good from bad; as many documents are drawn as have that weight or more. Null and very
+    weight that best parts good from bad (an id in several rows counts once, by its least weight); as many documents are drawn as have that weight or more. Null and very
     short texts (under 4 bytes) are not drawn. The noise depends on id and text alone, so a repeated run draws the
     same documents, and repeated rows are drawn together. Without labels of both kinds, every other text is drawn.
     """
@@ -142,7 +142,7 @@ def drawn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     among = F.arrow_udf(lambda x: pa.array(_among(x, test.value)), "boolean")
     scores = docs.select(docs[id_col].cast("long").alias("id"), weight.alias("weight"), noisy.alias("noisy"))
     scores = scores.withColumn("held", among("id")).checkpoint()
-    seen = scores.where("held and weight is not null").select("id", "weight").toArrow()  # bounded by the labels, but for repeated ids
+    seen = scores.where("held and weight is not null").groupBy("id").agg(F.min("weight").alias("weight")).toArrow()  # bounded by the labels
     is_good = dict(zip(ids.tolist(), good.tolist()))
     y = np.array([is_good[i] for i in seen.column("id").to_pylist()], bool)
     least = _parting(seen.column("weight").to_numpy(), y)

@@ -1,8 +1,11 @@
 """Importance resampling: held-out accuracy, the exact cut, and odd rows."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from betlake.llm import importance
@@ -53,6 +56,38 @@ def test_unlabelled_documents_are_parted(spark):
     assert not ids & {9000, 9001, None}
 
 
+def test_weights_equal_a_plain_count(spark):
+    rnd = random.Random(9)
+    texts = ["".join(rnd.choices("abcé ", k=rnd.choice([3, 4, 9, 80, 3000]))) for _ in range(60)] + ["", None, "ab"]
+    good = set(range(0, 60, 3))
+
+    def buckets(text):
+        data = (text or "").encode()
+        return [(int.from_bytes(data[i:i + 4], "little") * 0x9E3779B1 % 2 ** 32) >> (32 - importance.BITS) for i in range(len(data) - 3)]
+    raw = Counter(b for t in texts for b in buckets(t))
+    target = Counter(b for i in good for b in buckets(texts[i]))
+    share = sum(target.values()) / sum(raw.values())
+
+    def weight(text):
+        found = [math.log((target[b] + importance.PRIOR) / (raw[b] * share + importance.PRIOR)) for b in buckets(text)]
+        return sum(min(w, 0) for w in found) / len(found) / importance.TEMPERATURE if found else None
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    weights = importance.ngram_weights(docs, np.array(sorted(good)))
+    got = dict(docs.select("doc_id", importance.log_weight(spark, docs.text, weights)).collect())
+    for i, text in enumerate(texts):
+        assert got[i] == (None if weight(text) is None else pytest.approx(weight(text), rel=1e-4, abs=1e-4))
+
+
+def test_noise_is_gumbel_and_repeatable(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(4000)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    noisy, _ = importance.drawn(docs, labels)  # without good text every weight is 0
+    first, second = (np.array([r[0] for r in docs.select(noisy).collect()]) for _ in range(2))
+    assert (first == second).all()
+    for q in (0.1, 0.5, 0.9):
+        assert abs(np.mean(first <= -math.log(-math.log(q))) - q) < 0.03
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
