@@ -45,11 +45,6 @@ def first_by(cond, order_cols: list, value_cols: list[str]):
     return F.min(F.when(cond, F.struct(*fields)))
 
 
-def last_by(cond, order_cols: list, value_cols: list[str]):
-    fields = list(order_cols) + [F.col(c) for c in value_cols]
-    return F.max(F.when(cond, F.struct(*fields)))
-
-
 def duplicate_keys(df: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
     """Keys occurring in more than one row, with their row count."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
