@@ -4,8 +4,9 @@ Grain: one row per coupon leg and wallet movement. Every join stays inside one r
 is part of each key). The plan joins three inputs keyed by (dw, coupon): legs with their fixture,
 the coupon with its combination and player, and the coupon's stake/prize movements. Each is first
 completed by its fixture, player or operation and then shuffled once by coupon; copies are dropped,
-legs counted and the inputs joined where they then lie. Joins by fixture and player read plain
-shuffles, which adaptive execution can split where one of them is very popular.
+legs counted and the inputs joined where they then lie, in tasks whose number grows with the legs.
+Joins by fixture and player read plain shuffles, which adaptive execution can split where one of
+them is very popular.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from betlake.functions.keys import decode_part, tenant_key, two_digit_code
 from betlake.functions.labels import channel_label, settlement_status
-from betlake.operators.rows import drop_copies_by
+from betlake.operators.rows import drop_copies_by, tasks_for
 from betlake.plans.common import DEFAULT_AS_OF, MONEY_SUM, dsum
 from betlake.plans.players import ordinary_punters
 from betlake.sources.lake import Lake
@@ -33,33 +34,35 @@ FACT_COLUMNS = [
     "room_id", "provider_id", "diccionario_aadd"]
 
 
-def _legs(lake: Lake) -> DataFrame:
+def _legs(lake: Lake, tasks: int) -> DataFrame:
     """Distinct legs with their fixture and the number of distinct legs of the coupon in that
     competition (a window over one coupon's legs, so bounded by the coupon size)."""
     legs = lake.coupon_rows.select("dw", "id", "coupon", "event", "live_betting", "odds", "provider")
     ev = drop_copies_by(lake.sport_events.select("dw", F.col("id").alias("event"), "competition", "start_date"), "dw", "event")
-    j = drop_copies_by(legs.join(ev, ["dw", "event"]), "dw", "coupon")
+    j = drop_copies_by(legs.join(ev, ["dw", "event"]), "dw", "coupon", tasks=tasks)
     w = Window.partitionBy("dw", "coupon", "competition")
     return j.withColumn("legs_in_comp", F.size(F.collect_set("id").over(w)))
 
 
-def _coupons(lake: Lake) -> DataFrame:
+def _coupons(lake: Lake, tasks: int) -> DataFrame:
     """Coupons of ordinary players with their combination."""
     cp = lake.coupons.select("dw", F.col("id").alias("coupon"), "created_date", "player", "bet_type",
                              "channel", "room")
     co = lake.combinations.select("dw", "coupon", "resolution_date", "size", F.col("odds").alias("c_odds"),
                                   "stake", "status")
     pl = drop_copies_by(ordinary_punters(lake.punters).select("dw", F.col("id").alias("player"), "partner"), "dw", "player")
-    return drop_copies_by(cp.join(pl, ["dw", "player"]), "dw", "coupon").join(drop_copies_by(co, "dw", "coupon"), ["dw", "coupon"])
+    return drop_copies_by(cp.join(pl, ["dw", "player"]), "dw", "coupon", tasks=tasks).join(
+        drop_copies_by(co, "dw", "coupon", tasks=tasks), ["dw", "coupon"])
 
 
-def _movements(lake: Lake) -> DataFrame:
-    """Stake and prize movements of non-internal balances, keyed by the coupon they reference."""
+def _movements(lake: Lake, tasks: int) -> DataFrame:
+    """Stake and prize movements of non-internal balances, partitioned by the coupon they reference."""
     ops = (lake.wallet_operations.where(F.col("type").isin(PRIZE_OP, STAKE_OP) & F.col("event_reference").isNotNull())
            .select("dw", F.col("id").alias("operation"), F.col("event_reference").alias("coupon"),
                    F.col("type").alias("op_type")))
     mv = lake.wallet_movements.where(F.col("balance_type") != INTERNAL_BALANCE)
-    return drop_copies_by(ops, "dw", "operation").join(drop_copies_by(mv, "dw", "operation"), ["dw", "operation"])
+    both = drop_copies_by(ops, "dw", "operation", tasks=tasks).join(drop_copies_by(mv, "dw", "operation", tasks=tasks), ["dw", "operation"])
+    return both.select("dw", "coupon", "op_type", "balance_type", "amount").repartition(tasks, "dw", "coupon")
 
 
 FEW_COUPONS = 2_000_000  # so many ids (some 30 MB) go to every executor; more are joined by a shuffle
@@ -95,7 +98,8 @@ def fact_rows(lake: Lake | SimpleNamespace, **statuses) -> DataFrame:
 
     Each of ``statuses`` names a column and the date that it is for; nothing else depends on a date.
     """
-    j = _legs(lake).join(_coupons(lake), ["dw", "coupon"]).join(_movements(lake), ["dw", "coupon"])
+    tasks = tasks_for(lake.coupon_rows)
+    j = _legs(lake, tasks).join(_coupons(lake, tasks), ["dw", "coupon"]).join(_movements(lake, tasks), ["dw", "coupon"])
     size = F.col("size")
     fecha = (F.when((F.col("op_type") == PRIZE_OP) & F.col("resolution_date").isNotNull(),
                     F.to_date("resolution_date")).otherwise(F.to_date("created_date")))
@@ -126,8 +130,9 @@ def allocation_check(lake: Lake, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Coupon movements not fully covered by the sum of their allocated leg amounts."""
     g = ["dw", "coupon_id", "operation_type_id", "balance_type_id"]
     alloc = fact(lake, as_of, keep_dw=True).groupBy(*g).agg(dsum(F.col("row_amount")).alias("allocated"))
-    mv = (_movements(lake).groupBy("dw", F.col("coupon").alias("coupon_id"), F.col("op_type").alias("operation_type_id"),
-                                   F.col("balance_type").alias("balance_type_id"))
+    mv = (_movements(lake, tasks_for(lake.coupon_rows))
+          .groupBy("dw", F.col("coupon").alias("coupon_id"), F.col("op_type").alias("operation_type_id"),
+                   F.col("balance_type").alias("balance_type_id"))
           .agg(dsum(F.col("amount")).alias("movement")))
     j = alloc.join(mv, g)
     return (j.withColumn("diff", (F.col("movement") - F.col("allocated")).cast(MONEY_SUM))

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from betlake.operators import rows as row_sets
 from betlake.plans import loads, players, quality, risk, wagers, wallet
 from betlake.sources.schemas import SCHEMAS
 from betlake.sources.store import StoredTable
@@ -102,6 +103,17 @@ def test_a_cent_that_no_leg_carries(spark):
     assert wagers.allocation_check(lake_of(spark, **whole), AS_OF).isEmpty()
 
 
+def test_more_legs_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(row_sets, "ROWS_PER_TASK", 2, raising=False)
+    one = sportsbook()
+    many = lambda name, *ids: [dict(r, **{c: 1000 * i + r[c] for c in ids}) for i in range(100) for r in one[name]]
+    lake = lake_of(spark, **dict(one, coupons=many("coupons", "id"), combinations=many("combinations", "coupon"), coupon_rows=many("coupon_rows", "id", "coupon"),
+                                 wallet_operations=many("wallet_operations", "id", "event_reference"), wallet_movements=many("wallet_movements", "operation")))
+    sizes = [r["count"] for r in wagers.fact_rows(lake, resolucion=AS_OF).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 24  # 150 tasks for the 100 coupons of three legs
+    assert wagers.allocation_check(lake, AS_OF).count() == 100
+
+
 def test_observed_codes(spark):
     codes = spark.createDataFrame([("0301050401",), ("0301050401",), ("9944990300",), (None,)], "diccionario_aadd string")
     got = {r.diccionario_aadd: tuple(r)[1:] for r in wagers.observed_dictionary(codes).collect()}
