@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from betlake.functions.keys import month_key, two_digit_code
 from betlake.functions.labels import age_band, age_years, full_name
+from betlake.operators.rows import tasks_for
 from betlake.plans.affiliates import CONTRACTED, affiliate_id_key
 from betlake.plans.common import DEFAULT_AS_OF
 from betlake.plans.wagers import FACT_COLUMNS, fact
@@ -92,8 +93,10 @@ def _bet_lines(np: NewPlatform) -> DataFrame:
          .join(sel, "bet_id", "left").join(la, "login_activity_id", "left"))
     per_bet = Window.partitionBy("bet_id")
     per_ticket = Window.partitionBy("ticket_id")
-    # each bet's lines and each ticket's lines are bounded by the bet/ticket size
+    # each bet's lines and each ticket's lines are bounded by the bet/ticket size; the wide wager rows are
+    # made and compared where the tickets lie, so the number of tasks grows with the selections
     return (j.withColumn("n_bet", F.count(F.lit(1)).over(per_bet))
+            .repartition(tasks_for(np.bet_selections), "ticket_id")
             .withColumn("bet_size", F.count(F.lit(1)).over(per_ticket).cast("int")))
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from betlake.operators import rows as row_sets
 from betlake.plans import new_platform as npf
 from betlake.plans.wagers import fact
 from betlake.sources.lake import Lake
@@ -89,6 +90,16 @@ def test_wager_rows_split_each_bet_over_its_selections(platform):
     assert sorted(got, key=str) == expected
 
 
+def test_more_selections_make_more_tasks_not_larger_ones(spark, platform, monkeypatch):
+    monkeypatch.setattr(row_sets, "ROWS_PER_TASK", 2, raising=False)
+    ids = spark.range(1000, 1300)
+    many = replace(platform, tickets=platform.tickets.where("id = 10").drop("id").crossJoin(ids),
+                   bets=platform.bets.where("id = 1").drop("id", "ticket_id").crossJoin(ids.withColumn("ticket_id", F.col("id"))),
+                   bet_selections=ids.select(F.col("id").alias("bet_id"), F.lit(500).cast("long").alias("selection_id")))
+    sizes = [r["count"] for r in npf.wager_rows(many).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) <= 48  # 150 tasks for 300 tickets of four rows
+
+
 def test_wager_rows_keys_live_flag_and_channel(platform):
     rows = {(r["row_id"], r["event_id"], r["operation_type_id"], r["balance_type_id"]): r
             for r in npf.wager_rows(platform).collect()}
